@@ -1,0 +1,45 @@
+"""Cutting lineage of small intermediate results.
+
+Iterative operators (tree walks) produce plans whose lineage grows with every
+step. Results reused by many later steps, such as a resolved chart, are
+materialised once with a reliable checkpoint in the shared folder the session
+names in ``spark.checkpoint.dir``. Without that setting they are written as a
+Parquet table under the warehouse folder and read back. Either way later plans
+see a flat scan with exact size statistics (so Spark can broadcast it when it
+is small), and the data survives the loss of an executor.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+from ledgerframe.sources.scratch import shared_root
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage and return an equivalent DataFrame over stored data."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    path = f"{shared_root(spark)}/ledgerframe/_stage/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a small result that a plan reads more than once, and compute it now."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
+def release(df: DataFrame) -> None:
+    df.unpersist()
