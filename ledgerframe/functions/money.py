@@ -57,3 +57,22 @@ def blank(c: Column | str) -> Column:
     """True when a string is null or empty."""
     col = F.col(c) if isinstance(c, str) else c
     return col.isNull() | (col == "")
+
+
+def _operand(c: Column) -> Column:
+    # decimal(37,9) operands keep sums and differences within 38 digits at scale 9;
+    # on two decimal(38,9) operands Spark would drop fractional digits instead.
+    return c.cast("decimal(37,9)")
+
+
+def add(*cols: Column) -> Column:
+    """Exact sum of money columns, typed ``decimal(38,9)``."""
+    total = _operand(cols[0])
+    for c in cols[1:]:
+        total = _operand(total + _operand(c))
+    return money(total)
+
+
+def sub(a: Column, b: Column) -> Column:
+    """Exact difference ``a - b`` of money columns, typed ``decimal(38,9)``."""
+    return money(_operand(a) - _operand(b))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.labels import SCHEDULE_TAGS, SECTIONS
 from ledgerframe.functions.money import blank
+from ledgerframe.operators.materialize import stage
 
 
 # Tree levels expanded between two checks for an empty frontier.
@@ -162,15 +163,16 @@ def account_cycles(account: DataFrame, tree: DataFrame | None = None) -> DataFra
     parents = looping.select("company", F.col("account").alias("cur"), F.col("parent_account").alias("up"))
     walking = looping.select("company", "account", F.col("account").alias("cur"), F.array("account").alias("seen"))
     finished = []
-    while True:
-        step = walking.join(parents, ["company", "cur"]).select(
-            "company", "account", F.col("up").alias("cur"), "seen"
-        )
+    while not walking.isEmpty():
+        # Each step is materialised so the walk's plan stays flat however long it runs.
+        step = stage(walking.join(parents, ["company", "cur"]).select("company", "account", F.col("up").alias("cur"), "seen"))
         again = F.array_contains("seen", F.col("cur"))
         finished.append(step.where(again))
         walking = step.where(~again).select("company", "account", "cur", F.concat("seen", F.array("cur")).alias("seen"))
-        if len(finished) % LEVELS_PER_CHECK == 0 and walking.isEmpty():
-            break
+    if not finished:
+        return walking.select(
+            "company", "account", F.lit(True).alias("on_cycle"), F.lit(0).cast("int").alias("cycle_size")
+        )
     done = finished[0]
     for f in finished[1:]:
         done = done.unionByName(f)

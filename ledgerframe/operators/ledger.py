@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.money import money_sum
+from ledgerframe.functions.money import money_sum, sub
 from ledgerframe.sources.schemas import GL_ENTRY
 
 GL_COLUMNS = [f.name for f in GL_ENTRY.fields]
@@ -139,7 +139,7 @@ def voucher_balance_check(gl: DataFrame) -> DataFrame:
             "voucher_no",
             "total_debit",
             "total_credit",
-            (F.col("total_debit") - F.col("total_credit")).cast("decimal(38,9)").alias("difference"),
+            sub(F.col("total_debit"), F.col("total_credit")).alias("difference"),
             "rows",
         )
     )
@@ -155,7 +155,7 @@ def ledger_control_totals(gl: DataFrame) -> DataFrame:
             money_sum("debit").alias("total_debit"),
             money_sum("credit").alias("total_credit"),
         )
-        .withColumn("difference", (F.col("total_debit") - F.col("total_credit")).cast("decimal(38,9)"))
+        .withColumn("difference", sub(F.col("total_debit"), F.col("total_credit")))
     )
 
 

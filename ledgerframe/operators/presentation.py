@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import labels as L
-from ledgerframe.functions.money import money, zero
+from ledgerframe.functions.money import add, money, sub, zero
 from ledgerframe.operators.periods import Period
 
 
@@ -136,10 +136,9 @@ def report_summary(
         *[F.coalesce(F.col(k), zero()).alias(k) for k in ("total_asset", "total_liability", "total_equity")],
         p.alias("provisional"),
         F.when(p > 0, F.lit("Green")).otherwise(F.lit("Red")).alias("indicator"),
-        money(
-            F.coalesce(F.col("total_asset"), zero())
-            - F.coalesce(F.col("total_liability"), zero())
-            + F.coalesce(F.col("total_equity"), zero())
+        add(
+            sub(F.coalesce(F.col("total_asset"), zero()), F.coalesce(F.col("total_liability"), zero())),
+            F.coalesce(F.col("total_equity"), zero()),
         ).alias("primitive_summary"),
         "currency",
     )

@@ -16,6 +16,7 @@ from ledgerframe.functions import labels as L
 from ledgerframe.functions.money import blank, money, zero
 from ledgerframe.functions.labels import SCHEDULE_TAGS
 from ledgerframe.operators.chart import balance_sheet_accounts, stored_tags
+from ledgerframe.operators.materialize import keep
 
 SKELETON = ["company", "row_no", "row_kind", "account", "account_name", "parent_account", "indent", "is_group"]
 OUTPUT = ["schedule", "company", "row_no", "row_kind", "account", "account_name", "indent", "is_group", "period_end", "amount"]
@@ -123,16 +124,14 @@ def _subtotal_rows(subtotals: DataFrame, anchor: DataFrame) -> DataFrame:
 
 
 def _renumber(rows: DataFrame) -> DataFrame:
-    skeleton = rows.select("company", "_order").distinct()
-    numbered = skeleton.withColumn(
-        "row_no", F.row_number().over(Window.partitionBy("company").orderBy("_order")).cast("int")
-    )
-    return rows.join(numbered, ["company", "_order"]).select(*OUTPUT)
+    """Number lines from 1 per company in ``_order``; every period of a line shares its number."""
+    line_no = F.dense_rank().over(Window.partitionBy("company").orderBy("_order")).cast("int")
+    return rows.withColumn("row_no", line_no).select(*OUTPUT)
 
 
 def schedule_statement(lines: DataFrame, account: DataFrame) -> DataFrame:
     """Sequential schedule statement: blocks in row order, a subtotal after each block."""
-    blocks = schedule_blocks(lines, account)
+    blocks = keep(schedule_blocks(lines, account))
     subtotals = schedule_subtotals(blocks)
     body = blocks.select(
         "schedule",
@@ -190,7 +189,7 @@ def subtree_statement(lines: DataFrame, account: DataFrame, hierarchy: DataFrame
         F.when(header, F.col("row_no")).when(member, F.col("_opener._header_row")).alias("block"),
         "tag",
     )
-    rows = dropped.join(roles, ["company", "row_no"])
+    rows = keep(dropped.join(roles, ["company", "row_no"]))
     is_header = F.col("role") == "header"
     order_row = F.when(F.col("role") == "member", F.col("block")).otherwise(F.col("row_no"))
     body = rows.select(

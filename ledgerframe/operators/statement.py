@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import labels as L
-from ledgerframe.functions.money import money, money_sum, zero
+from ledgerframe.functions.money import add, money, money_sum, sub, zero
 from ledgerframe.operators import balances as B
 from ledgerframe.operators.periods import Period
 
@@ -87,7 +87,7 @@ def derived_wide(totals: DataFrame, n: int) -> DataFrame:
         *[_elementwise(n, lambda i, s=s: section(s, i)).alias(s) for s in L.SECTIONS],
     )
     a, li, e = (F.col(s) for s in L.SECTIONS)
-    provisional = _elementwise(n, lambda i: money(a[i] - (li[i] + e[i])))
+    provisional = _elementwise(n, lambda i: sub(a[i], add(li[i], e[i])))
     return (
         per_company.where(F.col("_has_asset"))
         .select("company", provisional.alias("provisional"), "Liability", "Equity")
@@ -95,13 +95,13 @@ def derived_wide(totals: DataFrame, n: int) -> DataFrame:
             "company",
             F.when(F.exists("provisional", lambda x: x != 0), F.lit(L.PROVISIONAL_LABEL)).alias("name"),
             "provisional",
-            _elementwise(n, lambda i: money(F.col("provisional")[i] + li[i] + e[i])).alias("credit"),
+            _elementwise(n, lambda i: add(F.col("provisional")[i], li[i], e[i])).alias("credit"),
         )
     )
 
 
 def _array_total(col: Column) -> Column:
-    return F.aggregate(col, zero(), lambda acc, x: money(acc + x))
+    return F.aggregate(col, zero(), lambda acc, x: add(acc, x))
 
 
 def build_statement(
@@ -154,7 +154,7 @@ def build_statement(
     if unclosed is not None:
         derived = derived.join(unclosed.select("company", "unclosed"), "company", "left").withColumn(
             "provisional",
-            F.transform("provisional", lambda x: money(x - F.coalesce(F.col("unclosed"), zero()))),
+            F.transform("provisional", lambda x: sub(x, F.coalesce(F.col("unclosed"), zero()))),
         )
 
     def line(frame: DataFrame, section, kind: int, row_kind: str, root_type, name, is_group, amounts) -> DataFrame:
@@ -240,7 +240,7 @@ def unclosed_year_check(opening: DataFrame) -> DataFrame:
             for s in L.SECTIONS
         ]
     )
-    raw = F.round(F.col("Asset") - F.col("Liability") - F.col("Equity"), 2).cast("decimal(38,2)")
+    raw = F.round(sub(sub(F.col("Asset"), F.col("Liability")), F.col("Equity")), 2).cast("decimal(38,2)")
     return per_company.select(
         "company",
         F.when(raw != 0, raw).alias("unclosed"),

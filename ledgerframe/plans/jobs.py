@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import labels as L
-from ledgerframe.functions.money import money, money_sum, zero
+from ledgerframe.functions.money import add, money, money_sum, sub, zero
 from ledgerframe.operators import balances as B
 from ledgerframe.operators import chart as C
 from ledgerframe.operators import currency as X
 from ledgerframe.operators import ledger as G
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
+from ledgerframe.operators.materialize import keep
 from ledgerframe.operators.periods import period_calendar as _period_calendar
 from ledgerframe.operators.postings import book_filter, chart_match, ledger_scan as _ledger_scan
 from ledgerframe.operators.postings import cost_center_selection, dimension_filter as _dimension_filter
@@ -91,15 +92,17 @@ def posting_account_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def chart_load_validate(spark: SparkSession, base: str) -> DataFrame:
-    return C.chart_load_validate(_tables(spark, base).account)
+    t = _tables(spark, base)
+    return C.chart_load_validate(t.account, ST.resolve_chart(t)[0])
 
 
 def account_hierarchy(spark: SparkSession, base: str) -> DataFrame:
-    return C.account_hierarchy(_tables(spark, base).account)
+    return _hierarchy(_tables(spark, base))
 
 
 def account_cycle_report(spark: SparkSession, base: str) -> DataFrame:
-    return C.account_cycles(_tables(spark, base).account)
+    t = _tables(spark, base)
+    return C.account_cycles(t.account, ST.resolve_chart(t)[0])
 
 
 def schedule_tag_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -203,7 +206,7 @@ def trial_balance(spark: SparkSession, base: str) -> DataFrame:
     )
     return B.attach_chart(sums, hierarchy).select(
         "company", "account", "root_type", "opening", "debit", "credit",
-        money(F.col("opening") + F.col("debit") - F.col("credit")).alias("closing"),
+        sub(add(F.col("opening"), F.col("debit")), F.col("credit")).alias("closing"),
     )
 
 
@@ -288,7 +291,7 @@ def pnl_crosscheck(spark: SparkSession, base: str) -> DataFrame:
             F.col("amount").alias("provisional"),
             F.coalesce("income_minus_expense", zero()).alias("income_minus_expense"),
         )
-        .withColumn("difference", money(F.col("provisional") - F.col("income_minus_expense")))
+        .withColumn("difference", sub(F.col("provisional"), F.col("income_minus_expense")))
     )
 
 
@@ -389,7 +392,8 @@ def balance_sheet_usd(spark: SparkSession, base: str) -> DataFrame:
 def _statement_lines(spark: SparkSession, base: str) -> tuple[Tables, ST.Prepared, DataFrame]:
     t = _tables(spark, base)
     prep = ST.prepare(t, STANDARD)
-    return t, prep, ST.core_statement(prep).lines
+    # Schedule plans read the statement lines several times; keep them once.
+    return t, prep, keep(ST.core_statement(prep).lines)
 
 
 def schedule_lookup(spark: SparkSession, base: str) -> DataFrame:
