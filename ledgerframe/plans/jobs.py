@@ -33,6 +33,7 @@ from ledgerframe.operators import tag_suggest as TS
 from ledgerframe.plans import statements as ST
 from ledgerframe.sources import requests as R
 from ledgerframe.sources.tables import Tables
+from ledgerframe.streaming import ledger_stream as LS
 
 FROM_YEAR, TO_YEAR = "2022", "2024"
 REPORT_END = dt.date(2024, 12, 31)
@@ -488,3 +489,57 @@ def report_request_parse(spark: SparkSession, base: str) -> DataFrame:
 def currency_resolve(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return X.currency_resolve(R.request_companies(t.prepared_report), t.company)
+
+
+# Streaming --------------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, base: str) -> DataFrame:
+    return LS.read_feed(spark, base, file_glob="gl_entry.parquet")
+
+
+def _stream_folders(spark: SparkSession, job: str) -> dict[str, str]:
+    from ledgerframe.sources.scratch import output_folder
+
+    root = output_folder(spark, job)
+    return {k: f"{root}/{k}" for k in ("state", "out", "quarantine", "checkpoint")}
+
+
+def ledger_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    f = _stream_folders(spark, "ledger_stream_upsert")
+    LS.stream_upsert(_feed(spark, base), f["state"], f["checkpoint"])
+    return LS.read_current(spark, f["state"]).select(
+        "name", "modified", "is_cancelled", "docstatus", "company", "account", "posting_date", "debit", "credit"
+    )
+
+
+def ledger_stream_balances(spark: SparkSession, base: str) -> DataFrame:
+    f = _stream_folders(spark, "ledger_stream_balances")
+    LS.stream_balances(_feed(spark, base), f["state"], f["out"], f["checkpoint"])
+    return LS.read_balances(spark, f["out"])
+
+
+def ledger_stream_validate(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    f = _stream_folders(spark, "ledger_stream_validate")
+    LS.stream_validate(
+        _feed(spark, base), t.account, t.company, f["out"], f["quarantine"],
+        f["checkpoint"],
+    )
+    return LS.read_validation(spark, f["out"], f["quarantine"])
+
+
+def balance_sheet_stream_refresh(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    chart = ST.resolve_chart(t)
+    f = _stream_folders(spark, "balance_sheet_stream_refresh")
+
+    def restate(state: DataFrame) -> DataFrame:
+        current = Tables(state, t.account, t.company, t.cost_center, t.fiscal_year, t.currency_exchange, t.prepared_report)
+        prep = ST.prepare(current, STANDARD, chart)
+        return ST.balance_sheet(current, STANDARD, prep).lines.select(*S.LINE_COLUMNS)
+
+    LS.stream_statements(_feed(spark, base), f["state"], f["out"], f["checkpoint"], restate)
+    from ledgerframe.sources.export import read_statement
+
+    return read_statement(spark, f["out"]).select(*LONG)
