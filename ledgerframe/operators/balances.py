@@ -21,13 +21,14 @@ from ledgerframe.functions.money import money, money_sum, zero
 from ledgerframe.operators.chart import closure
 from ledgerframe.operators.periods import Period
 
-DC = F.col("debit") - F.col("credit")
+def _dc() -> Column:
+    return F.col("debit") - F.col("credit")
 
 
 def _period_amount(p: Period, accumulated: bool) -> Column:
     date = F.col("posting_date")
     inside = date <= F.lit(p.to_date) if accumulated else (date >= F.lit(p.from_date)) & (date <= F.lit(p.to_date))
-    return money_sum(F.when(inside, DC).otherwise(F.lit(0)))
+    return money_sum(F.when(inside, _dc()).otherwise(F.lit(0)))
 
 
 def period_sums(
@@ -53,7 +54,7 @@ def period_sums(
     return postings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("postings"),
         F.count(F.when(before, F.lit(1))).alias("before_postings"),
-        money_sum(F.when(before, DC).otherwise(F.lit(0))).alias("before"),
+        money_sum(F.when(before, _dc()).otherwise(F.lit(0))).alias("before"),
         F.array(*[_period_amount(p, accumulated) for p in periods]).alias("amounts"),
     )
 

@@ -60,6 +60,11 @@ def _check(value: Column) -> Column:
     )
 
 
+def _date(value: Column) -> Column:
+    """An ISO date, or null when the text is not one (bad input must not fail the batch)."""
+    return F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
+
+
 def _present(value: Column) -> Column:
     return ~(blank(value) | value.isin("[]", '""'))
 
@@ -90,8 +95,8 @@ def parse_requests(prepared_report: DataFrame, company: DataFrame, fiscal_year:
         .join(from_years, "_from", "left")
         .join(to_years, "_to", "left")
     )
-    start = F.to_date(f["period_start_date"])
-    end = F.to_date(f["period_end_date"])
+    start = _date(f["period_start_date"])
+    end = _date(f["period_end_date"])
     by_dates = f["filter_based_on"] == "Date Range"
     bad_years = (
         f["from_fiscal_year"].isNull()
