@@ -60,9 +60,10 @@ def statement_postings(
     dimensions: Mapping[str, Sequence[str]] | None = None,
     dimension_tables: Mapping[str, DataFrame] | None = None,
     companies: Sequence[str] | None = None,
+    postings_are_live: bool = False,
 ) -> DataFrame:
     """Live postings after book and dimension filters, before the chart match."""
-    postings = live_postings(gl)
+    postings = gl if postings_are_live else live_postings(gl)
     if companies is not None:
         postings = postings.where(F.col("company").isin(*companies))
     if dimensions:

@@ -543,3 +543,10 @@ def balance_sheet_stream_refresh(spark: SparkSession, base: str) -> DataFrame:
     from ledgerframe.sources.export import read_statement
 
     return read_statement(spark, f["out"]).select(*LONG)
+
+
+def report_request_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    from ledgerframe.plans.batch import report_request_batch as run_batch
+    from ledgerframe.sources.scratch import output_folder
+
+    return run_batch(spark, _tables(spark, base), out or output_folder(spark, "report_request_batch"))

@@ -69,7 +69,18 @@ def resolve_chart(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tree, hierarchy
 
 
-def prepare(tables: Tables, options: StatementOptions, chart: tuple[DataFrame, DataFrame] | None = None) -> Prepared:
+def prepare(
+    tables: Tables,
+    options: StatementOptions,
+    chart: tuple[DataFrame, DataFrame] | None = None,
+    *,
+    postings_are_live: bool = False,
+) -> Prepared:
+    """Resolve chart and periods and build the ledger aggregate of a request.
+
+    ``postings_are_live`` says ``tables.gl_entry`` already holds only current,
+    live postings (for example a materialised current-state ledger).
+    """
     tree, hierarchy = resolve_chart(tables) if chart is None else chart
     periods = tuple(
         resolve_periods(
@@ -92,6 +103,7 @@ def prepare(tables: Tables, options: StatementOptions, chart: tuple[DataFrame, D
         dimensions=options.dimensions,
         dimension_tables=dimension_tables,
         companies=options.companies,
+        postings_are_live=postings_are_live,
     )
     # The ledger aggregate is chart-sized; keep it once before the statement plan branches.
     sums = keep(B.attach_chart(B.period_sums(postings, periods, accumulated=options.accumulated), hierarchy))
