@@ -54,18 +54,35 @@ def _hierarchy(tables: Tables) -> DataFrame:
 # Ledger hygiene -----------------------------------------------------------------
 
 
-def ledger_validate(spark: SparkSession, base: str) -> DataFrame:
+def _folder(spark: SparkSession, job: str) -> str:
+    from ledgerframe.sources.scratch import output_folder
+
+    return output_folder(spark, job)
+
+
+def ledger_validate(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validate every delivered row; rejected rows go to a quarantine table with their reason."""
     t = _tables(spark, base)
+    out = out or _folder(spark, "ledger_validate")
+    checked = G.with_reason(t.gl_entry, t.account, t.company)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return G.ledger_validate(t.gl_entry, t.account, t.company)
 
 
-def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
+def ledger_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the clean current-state ledger (by company and year) and its quarantine; read it back."""
     t = _tables(spark, base)
-    return G.ledger_ingest(t.gl_entry, t.account, t.company)
+    out = out or _folder(spark, "ledger_ingest")
+    G.write_ingest(G.ingest_split(t.gl_entry, t.account, t.company), f"{out}/clean", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/clean").select(*G.GL_COLUMNS)
 
 
-def ledger_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return G.ledger_upsert(_tables(spark, base).gl_entry)
+def ledger_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge the feed into a current-state table keyed by name and read the table back."""
+    t = _tables(spark, base)
+    out = out or _folder(spark, "ledger_upsert")
+    LS.merge_batch(t.gl_entry, 0, f"{out}/state")
+    return LS.read_current(spark, f"{out}/state").select(*G.GL_COLUMNS)
 
 
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
@@ -419,9 +436,14 @@ def schedule_subtotals(spark: SparkSession, base: str) -> DataFrame:
     return SC.schedule_subtotals(SC.schedule_blocks(lines, t.account))
 
 
-def schedule_balance_sheet(spark: SparkSession, base: str) -> DataFrame:
+def schedule_balance_sheet(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Schedule statement of every company, written per company and read back in row order."""
+    from ledgerframe.sources.export import write_statement
+
     t, _, lines = _statement_lines(spark, base)
-    return SC.schedule_statement(lines, t.account)
+    out = out or _folder(spark, "schedule_balance_sheet")
+    write_statement(SC.schedule_statement(lines, t.account), out)
+    return spark.read.parquet(out).select(*SC.OUTPUT)
 
 
 def schedule_balance_sheet_subtree(spark: SparkSession, base: str) -> DataFrame:
