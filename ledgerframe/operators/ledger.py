@@ -80,16 +80,21 @@ def ledger_ingest(gl: DataFrame, account: DataFrame, company: DataFrame) -> Data
     return ingest_split(gl, account, company).where(F.col("reason").isNull()).select(*GL_COLUMNS)
 
 
-def write_ingest(split: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def write_ingest(split: DataFrame, clean_path: str, quarantine_path: str, spread: int = 16) -> None:
     """Write the clean ledger partitioned by company and posting year, and the quarantine.
 
-    Both writes overwrite, so re-running on the same input leaves the same tables.
+    Rows are shuffled by (company, year, a hash of the posting name modulo
+    ``spread``), so each company-year folder is written by at most ``spread``
+    tasks: few files per folder, and a company-year holding a large share of
+    the ledger still spreads over ``spread`` tasks. Both writes overwrite, so
+    re-running on the same input leaves the same tables.
     """
     split = split.withColumn("posting_year", F.year("posting_date"))
+    salt = F.pmod(F.xxhash64("name"), F.lit(spread))
     (
         split.where(F.col("reason").isNull())
         .drop("reason")
-        .repartition("company", "posting_year")
+        .repartition("company", "posting_year", salt)
         .write.mode("overwrite")
         .partitionBy("company", "posting_year")
         .parquet(clean_path)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ def run_request(tables: Tables, chart, request, options: ST.StatementOptions) ->
     return lines.select(*S.LINE_COLUMNS)
 
 
-def report_request_batch(spark: SparkSession, tables: Tables, out: str) -> DataFrame:
+def report_request_batch(spark: SparkSession, tables: Tables, out: str, parallel: int = 1) -> DataFrame:
     """Run every valid queued request; return one status row per request."""
     parsed = R.parse_requests(tables.prepared_report, tables.company, tables.fiscal_year)
     requests = parsed.join(
@@ -90,17 +91,22 @@ def report_request_batch(spark: SparkSession, tables: Tables, out: str) -> DataF
     live = stage(live_postings(tables.gl_entry).where(F.col("company").isin(*valid_companies)))
     shared = replace(tables, gl_entry=live)
     chart = ST.resolve_chart(tables)
-    status = []
-    for r in sorted(requests, key=lambda x: x["name"]):
+
+    def run(r):
         if not r["valid"]:
-            status.append((r["name"], r["report_name"], r["company"], "Invalid", r["error"], None, None))
-            continue
+            return (r["name"], r["report_name"], r["company"], "Invalid", r["error"], None, None)
         target = f"{out}/{r['name']}"
         try:
             lines = run_request(shared, chart, r, request_options(r, r["default_currency"]))
             lines.write.mode("overwrite").parquet(target)
             rows = spark.read.parquet(target).count()
-            status.append((r["name"], r["report_name"], r["company"], "Completed", None, rows, target))
+            return (r["name"], r["report_name"], r["company"], "Completed", None, rows, target)
         except ValueError as err:
-            status.append((r["name"], r["report_name"], r["company"], "Failed", str(err), None, None))
+            return (r["name"], r["report_name"], r["company"], "Failed", str(err), None, None)
+
+    # Requests are independent plans. With ``parallel`` > 1 they are submitted from
+    # several threads and Spark runs them side by side; each plan then needs
+    # driver memory at the same time, so the default runs them one after another.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        status = list(pool.map(run, sorted(requests, key=lambda x: x["name"])))
     return spark.createDataFrame(status, STATUS_SCHEMA)
