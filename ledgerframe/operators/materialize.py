@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ledgerframe.sources.scratch import shared_root
@@ -32,14 +31,3 @@ def stage(df: DataFrame) -> DataFrame:
     path = f"{shared_root(spark)}/ledgerframe/_stage/{uuid.uuid4().hex}"
     df.write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Persist a small result that a plan reads more than once, and compute it now."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
-def release(df: DataFrame) -> None:
-    df.unpersist()

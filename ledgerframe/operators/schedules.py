@@ -16,7 +16,7 @@ from ledgerframe.functions import labels as L
 from ledgerframe.functions.money import blank, money, zero
 from ledgerframe.functions.labels import SCHEDULE_TAGS
 from ledgerframe.operators.chart import balance_sheet_accounts, stored_tags
-from ledgerframe.operators.materialize import keep
+from ledgerframe.operators.materialize import stage
 
 SKELETON = ["company", "row_no", "row_kind", "account", "account_name", "parent_account", "indent", "is_group"]
 OUTPUT = ["schedule", "company", "row_no", "row_kind", "account", "account_name", "indent", "is_group", "period_end", "amount"]
@@ -131,7 +131,7 @@ def _renumber(rows: DataFrame) -> DataFrame:
 
 def schedule_statement(lines: DataFrame, account: DataFrame) -> DataFrame:
     """Sequential schedule statement: blocks in row order, a subtotal after each block."""
-    blocks = keep(schedule_blocks(lines, account))
+    blocks = stage(schedule_blocks(lines, account))
     subtotals = schedule_subtotals(blocks)
     body = blocks.select(
         "schedule",
@@ -189,7 +189,7 @@ def subtree_statement(lines: DataFrame, account: DataFrame, hierarchy: DataFrame
         F.when(header, F.col("row_no")).when(member, F.col("_opener._header_row")).alias("block"),
         "tag",
     )
-    rows = keep(dropped.join(roles, ["company", "row_no"]))
+    rows = stage(dropped.join(roles, ["company", "row_no"]))
     is_header = F.col("role") == "header"
     order_row = F.when(F.col("role") == "member", F.col("block")).otherwise(F.col("row_no"))
     body = rows.select(

@@ -21,7 +21,7 @@ from ledgerframe.operators import currency as X
 from ledgerframe.operators import ledger as G
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
-from ledgerframe.operators.materialize import keep
+from ledgerframe.operators.materialize import stage
 from ledgerframe.operators.periods import period_calendar as _period_calendar
 from ledgerframe.operators.postings import book_filter, chart_match, ledger_scan as _ledger_scan
 from ledgerframe.operators.postings import cost_center_selection, dimension_filter as _dimension_filter
@@ -410,8 +410,8 @@ def balance_sheet_usd(spark: SparkSession, base: str) -> DataFrame:
 def _statement_lines(spark: SparkSession, base: str) -> tuple[Tables, ST.Prepared, DataFrame]:
     t = _tables(spark, base)
     prep = ST.prepare(t, STANDARD)
-    # Schedule plans read the statement lines several times; keep them once.
-    return t, prep, keep(ST.core_statement(prep).lines)
+    # Schedule plans read the statement lines several times; materialise them once.
+    return t, prep, stage(ST.core_statement(prep).lines)
 
 
 def schedule_lookup(spark: SparkSession, base: str) -> DataFrame:

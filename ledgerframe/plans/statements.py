@@ -24,7 +24,7 @@ from ledgerframe.operators import chart as C
 from ledgerframe.operators import currency as X
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
-from ledgerframe.operators.materialize import keep, stage
+from ledgerframe.operators.materialize import stage
 from ledgerframe.operators.periods import Period, resolve_periods
 from ledgerframe.operators.postings import cost_center_selection, statement_postings
 from ledgerframe.sources.tables import Tables
@@ -105,8 +105,8 @@ def prepare(
         companies=options.companies,
         postings_are_live=postings_are_live,
     )
-    # The ledger aggregate is chart-sized; keep it once before the statement plan branches.
-    sums = keep(B.attach_chart(B.period_sums(postings, periods, accumulated=options.accumulated), hierarchy))
+    # The ledger aggregate is chart-sized; materialise it once before the statement plan branches.
+    sums = stage(B.attach_chart(B.period_sums(postings, periods, accumulated=options.accumulated), hierarchy))
     return Prepared(tables, options, tree, hierarchy, periods, sums)
 
 
