@@ -23,6 +23,7 @@ from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
 from ledgerframe.operators.materialize import stage
 from ledgerframe.operators.periods import period_calendar as _period_calendar
+from ledgerframe.operators.periods import resolve_periods
 from ledgerframe.operators.postings import book_filter, chart_match, ledger_scan as _ledger_scan
 from ledgerframe.operators.postings import cost_center_selection, dimension_filter as _dimension_filter
 from ledgerframe.operators.postings import dimension_semi_join, statement_postings
@@ -168,16 +169,30 @@ def dimension_filter(spark: SparkSession, base: str) -> DataFrame:
 # Balances ---------------------------------------------------------------------------
 
 
+def _chart_and_periods(t: Tables, options: ST.StatementOptions):
+    """Resolved hierarchy and periods of ``options``, without aggregating the ledger."""
+    hierarchy = _hierarchy(t)
+    periods = resolve_periods(
+        t.fiscal_year,
+        periodicity=options.periodicity,
+        from_fiscal_year=options.from_fiscal_year,
+        to_fiscal_year=options.to_fiscal_year,
+        start_date=options.start_date,
+        end_date=options.end_date,
+    )
+    return hierarchy, periods
+
+
 def _prep(spark: SparkSession, base: str, options: ST.StatementOptions = STANDARD) -> ST.Prepared:
     return ST.prepare(_tables(spark, base), options)
 
 
 def period_movements(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    prep = ST.prepare(t, ST.StatementOptions(from_fiscal_year=FROM_YEAR, to_fiscal_year=TO_YEAR, accumulated=False))
+    hierarchy, periods = _chart_and_periods(t, STANDARD)
     postings = statement_postings(t.gl_entry, t.company)
-    sums = B.attach_chart(B.period_sums(postings, prep.periods, accumulated=False, upto_end=False), prep.hierarchy)
-    return B.to_long(sums, prep.periods).select(
+    sums = B.attach_chart(B.period_sums(postings, periods, accumulated=False, upto_end=False), hierarchy)
+    return B.to_long(sums, periods).select(
         "company", "account", "root_type", "period_end", F.col("amount").alias("movement")
     )
 
@@ -230,14 +245,13 @@ def trial_balance(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_account_balances(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    prep = ST.prepare(
-        t,
-        ST.StatementOptions(start_date=dt.date(2019, 1, 1), end_date=REPORT_END, periodicity="Monthly"),
+    hierarchy, periods = _chart_and_periods(
+        t, ST.StatementOptions(start_date=dt.date(2019, 1, 1), end_date=REPORT_END, periodicity="Monthly")
     )
     postings = statement_postings(t.gl_entry, t.company)
-    sums = B.attach_chart(B.period_sums(postings, prep.periods, accumulated=True), prep.hierarchy)
+    sums = B.attach_chart(B.period_sums(postings, periods, accumulated=True), hierarchy)
     in_span = sums.where(F.col("postings") > F.col("before_postings"))
-    return B.to_long(in_span, prep.periods, signed=False).select(
+    return B.to_long(in_span, periods, signed=False).select(
         "company", "account", F.col("period_end").alias("month_end"), F.col("amount").alias("balance")
     )
 
@@ -453,9 +467,9 @@ def schedule_balance_sheet_subtree(spark: SparkSession, base: str) -> DataFrame:
 
 def schedule_tag_totals(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    prep = ST.prepare(t, STANDARD)
-    scan = _ledger_scan(t.gl_entry, t.company, prep.hierarchy, prep.periods[-1].to_date)
-    return SC.schedule_tag_totals(scan, t.account, prep.hierarchy, prep.periods)
+    hierarchy, periods = _chart_and_periods(t, STANDARD)
+    scan = _ledger_scan(t.gl_entry, t.company, hierarchy, periods[-1].to_date)
+    return SC.schedule_tag_totals(scan, t.account, hierarchy, periods)
 
 
 def schedule_tag_suggest(spark: SparkSession, base: str) -> DataFrame:
