@@ -100,26 +100,36 @@ def resolve_tree(account: DataFrame) -> DataFrame:
     )
 
 
-def account_hierarchy(account: DataFrame, tree: DataFrame | None = None) -> DataFrame:
-    """Accounts reachable from a root, with depth, path and pre-order position.
+HIERARCHY_COLUMNS = ["company", "account", "depth", "path", "position", "root_type", "is_group"]
+
+
+def with_positions(tree: DataFrame) -> DataFrame:
+    """Add ``position``: the 1-based pre-order rank among the company's accounts reached from a root.
 
-    ``position`` is the 1-based pre-order rank within the company with siblings
-    in ascending name order. Ordering the root-to-account name paths as arrays
-    gives exactly that order (a parent's path is a prefix of its children's).
+    Siblings come in ascending name order; ordering the root-to-account name
+    paths as arrays gives exactly that order (a parent's path is a prefix of its
+    children's). Accounts not reached from a root get no position.
     """
-    tree = resolve_tree(account) if tree is None else tree
-    by_path = Window.partitionBy("company").orderBy("path")
-    return tree.where(F.col("status") == "root_chain").select(
-        "company",
-        "account",
-        "depth",
-        "path",
-        F.row_number().over(by_path).cast("int").alias("position"),
-        "root_type",
-        "is_group",
+    reached_first = Window.partitionBy("company", F.col("status") == "root_chain").orderBy("path")
+    return tree.withColumn(
+        "position",
+        F.when(F.col("status") == "root_chain", F.row_number().over(reached_first)).cast("int"),
     )
 
 
+def reached(tree: DataFrame) -> DataFrame:
+    """The hierarchy rows of a positioned tree: accounts whose parents lead to a root."""
+    return tree.where(F.col("status") == "root_chain").select(*HIERARCHY_COLUMNS)
+
+
+def account_hierarchy(account: DataFrame, tree: DataFrame | None = None) -> DataFrame:
+    """Accounts reachable from a root, with depth, path and pre-order position."""
+    tree = resolve_tree(account) if tree is None else tree
+    if "position" not in tree.columns:
+        tree = with_positions(tree)
+    return reached(tree)
+
+
 def chart_load_validate(account: DataFrame, tree: DataFrame | None = None) -> DataFrame:
     """One row per account row with depth, root and resolved root type, or its defect."""
     tree = resolve_tree(account) if tree is None else tree

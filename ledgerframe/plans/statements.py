@@ -64,9 +64,8 @@ class Prepared:
 
 def resolve_chart(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Resolved tree of every chart and its reachable hierarchy, computed once and kept."""
-    tree = stage(C.resolve_tree(tables.account))
-    hierarchy = stage(C.account_hierarchy(tables.account, tree))
-    return tree, hierarchy
+    tree = stage(C.with_positions(C.resolve_tree(tables.account)))
+    return tree, C.reached(tree)
 
 
 def prepare(
