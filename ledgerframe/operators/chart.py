@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.labels import SCHEDULE_TAGS, SECTIONS
 from ledgerframe.functions.money import blank
-from ledgerframe.operators.materialize import stage
+from ledgerframe.sources.scratch import stage
 
 
 # Tree levels expanded between two checks for an empty frontier.

@@ -16,7 +16,7 @@ from ledgerframe.functions import labels as L
 from ledgerframe.functions.money import blank, money, zero
 from ledgerframe.functions.labels import SCHEDULE_TAGS
 from ledgerframe.operators.chart import balance_sheet_accounts, stored_tags
-from ledgerframe.operators.materialize import stage
+from ledgerframe.sources.scratch import stage
 
 SKELETON = ["company", "row_no", "row_kind", "account", "account_name", "parent_account", "indent", "is_group"]
 OUTPUT = ["schedule", "company", "row_no", "row_kind", "account", "account_name", "indent", "is_group", "period_end", "amount"]

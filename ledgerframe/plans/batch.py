@@ -24,7 +24,7 @@ from ledgerframe.functions import labels as L
 from ledgerframe.operators import schedules as SC
 from ledgerframe.operators import statement as S
 from ledgerframe.operators.ledger import live_postings
-from ledgerframe.operators.materialize import stage
+from ledgerframe.sources.scratch import stage
 from ledgerframe.plans import statements as ST
 from ledgerframe.sources import requests as R
 from ledgerframe.sources.tables import Tables

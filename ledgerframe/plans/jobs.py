@@ -21,7 +21,7 @@ from ledgerframe.operators import currency as X
 from ledgerframe.operators import ledger as G
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
-from ledgerframe.operators.materialize import stage
+from ledgerframe.sources.scratch import stage
 from ledgerframe.operators.periods import period_calendar as _period_calendar
 from ledgerframe.operators.periods import resolve_periods
 from ledgerframe.operators.postings import book_filter, chart_match, ledger_scan as _ledger_scan

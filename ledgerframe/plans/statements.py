@@ -24,7 +24,7 @@ from ledgerframe.operators import chart as C
 from ledgerframe.operators import currency as X
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
-from ledgerframe.operators.materialize import stage
+from ledgerframe.sources.scratch import stage
 from ledgerframe.operators.periods import Period, resolve_periods
 from ledgerframe.operators.postings import cost_center_selection, statement_postings
 from ledgerframe.sources.tables import Tables

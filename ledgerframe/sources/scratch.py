@@ -1,22 +1,56 @@
-"""Where jobs without an explicit destination write their output.
+"""The shared folder where jobs write output and staged intermediate results.
 
-Output goes under the shared folder the session names in
-``spark.checkpoint.dir``, else under the warehouse folder
-(``spark.sql.warehouse.dir``); both are cluster-wide locations, never a
-machine-local temporary folder. Each call gets a fresh sub-folder.
+The session names that folder in ``spark.checkpoint.dir``; every machine of the
+cluster must reach it. A session that runs on one machine only may leave the
+setting out and then uses a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+@cache
+def _own_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix=f"ledgerframe-{application}-")
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The session's shared folder, or None on a cluster that names none."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        return _own_folder(context.applicationId)
+    return None
 
 
 def output_folder(spark: SparkSession, job: str) -> str:
-    return f"{shared_root(spark)}/ledgerframe/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for the output of one run of ``job``."""
+    folder = shared_folder(spark)
+    if folder is None:
+        raise ValueError(f"{job} writes files: name a shared folder in spark.checkpoint.dir, or pass a destination")
+    return f"{folder}/ledgerframe/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return a scan of it.
+
+    Later plans start from a flat scan whose size Spark knows, and the rows
+    outlive the executors that made them. The files go when the application
+    ends. Without a shared folder the plan stays lazy.
+    """
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if folder is None:
+        return df
+    path = f"{folder}/ledgerframe/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
