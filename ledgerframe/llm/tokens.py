@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,24 +16,44 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 KNOWN_WORDS = 500_000
+LETTERS = "".join(c for c in map(chr, range(ord("A"), 0x100)) if c.isalpha() and c not in "ªµº")
+PLAIN = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
 class Words(dict):
     """Token ids of words, as little-endian 32-bit integers, worked out when first asked for.
 
-    The tokenizer must never join what ASCII white space separates. Most words of a
-    corpus are repeats, which are looked up many times faster than encoded. To
-    bound its memory, the table starts anew when it is full.
+    The tokenizer must never join what ASCII white space separates. Most words
+    of a corpus are repeats, which are looked up many times faster than
+    encoded. Most new ones are letters and perhaps punctuation; if the
+    tokenizer takes these apart and writes letters one by one, such letters go
+    straight to its model. To bound its memory, the table starts anew when full.
     """
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        written = {letter: self._parts(letter) for letter in LETTERS}
+        self.letters = str.maketrans({letter: "".join(parts) for letter, parts in written.items()})
+        self.direct = self._parts(f"{LETTERS}!?") == [LETTERS.translate(self.letters), "!?"]
+
+    def _parts(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        plain = self.direct and PLAIN.fullmatch(text)
+        if plain and plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        elif plain:
+            ids = _packed([token.id for token in self.tokenizer.model.tokenize(text.translate(self.letters))])
+        else:
+            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
@@ -39,6 +61,10 @@ class Words(dict):
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def _words(tokenizer: str) -> Words:
     return Words(tokenizer)
