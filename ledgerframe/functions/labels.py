@@ -21,6 +21,7 @@ PROVISIONAL_LABEL = "Provisional Profit / Loss (Credit)"
 TOTAL_CREDIT_LABEL = "Total (Credit)"
 UNCLOSED_LABEL = "Unclosed Fiscal Years Profit / Loss (Credit)"
 UNCLOSED_MESSAGE = "Previous Financial Year is not closed"
+NO_RATE_MESSAGE = "No exchange rate to {}"
 SCHEDULE_TOTAL_LABEL = "Total"
 
 # Chart series names per section.

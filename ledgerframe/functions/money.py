@@ -7,6 +7,8 @@ type does not depend on the input precision, and rounding uses Spark's decimal
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,10 +49,15 @@ def round_cents(c: Column) -> Column:
 def convert(amount: Column, rate9: Column) -> Column:
     """``round(amount * rate, 2)`` in exact decimal arithmetic.
 
-    ``rate9`` is a rate already rounded to 9 places. Operands are narrowed so the
-    product keeps 17 decimals before the final rounding to cents.
+    ``rate9`` is a rate already rounded to 9 places. The whole product can need
+    more than 38 digits. So what the rate's whole part gives is split into cents
+    and a rest, and only the rest meets the 18 decimals of the other part.
     """
-    return round_cents(amount.cast("decimal(25,9)") * rate9.cast("decimal(13,9)"))
+    amount, rate9 = amount.cast("decimal(27,9)"), rate9.cast("decimal(19,9)")
+    fraction = (rate9 % F.lit(Decimal(1))).cast("decimal(9,9)")
+    whole = amount * (rate9 - fraction).cast("decimal(10,0)")
+    rest = (whole % F.lit(Decimal("0.01"))).cast("decimal(9,9)")
+    return ((whole - rest).cast(CENTS) + round_cents(rest + amount * fraction)).cast(CENTS)
 
 
 def blank(c: Column | str) -> Column:

@@ -1,12 +1,10 @@
 """Per-account balances by period, roll-ups and section totals.
 
-The ledger is aggregated exactly once per statement: one hash aggregate by
-``(company, account)`` whose aggregate expressions are conditional sums, one
-per period (``posting_date <= period end`` when accumulated, within the period
-otherwise), plus the amount brought forward from before the first period.
-Spark combines these partially on the map side, so only one small row per
-account and map task crosses the shuffle no matter how skewed companies or
-accounts are. Everything downstream is chart-sized: ``accounts x periods``.
+The ledger is aggregated exactly once per statement, to one sum per account and
+period. Spark combines these partially on the map side, so only one small row
+per account, period and map task crosses the shuffle no matter how skewed
+companies or accounts are. Everything downstream is chart-sized:
+``accounts x periods``, accumulated over the periods where asked.
 """
 
 from __future__ import annotations
@@ -19,16 +17,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.labels import DEBIT_NATURED, SECTIONS
 from ledgerframe.functions.money import money, money_sum, zero
 from ledgerframe.operators.chart import closure
-from ledgerframe.operators.periods import Period
-
-def _dc() -> Column:
-    return F.col("debit") - F.col("credit")
-
-
-def _period_amount(p: Period, accumulated: bool) -> Column:
-    date = F.col("posting_date")
-    inside = date <= F.lit(p.to_date) if accumulated else (date >= F.lit(p.from_date)) & (date <= F.lit(p.to_date))
-    return money_sum(F.when(inside, _dc()).otherwise(F.lit(0)))
+from ledgerframe.operators.periods import Period, period_index
 
 
 def period_sums(
@@ -47,15 +36,22 @@ def period_sums(
     after the last period are dropped first (a predicate Spark evaluates in the
     scan's stage).
     """
-    first, last = periods[0], periods[-1]
+    last = periods[-1]
     if upto_end:
         postings = postings.where(F.col("posting_date") <= F.lit(last.to_date))
-    before = F.col("posting_date") < F.lit(first.from_date)
-    return postings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.count(F.when(before, F.lit(1))).alias("before_postings"),
-        money_sum(F.when(before, _dc()).otherwise(F.lit(0))).alias("before"),
-        F.array(*[_period_amount(p, accumulated) for p in periods]).alias("amounts"),
+    by_period = postings.groupBy(*keys, period_index(F.col("posting_date"), periods).alias("_period")).agg(
+        F.count(F.lit(1)).alias("_postings"), money_sum(F.col("debit") - F.col("credit")).alias("_amount"))
+    period, before = F.col("_period"), F.col("_period") < 0
+
+    def amount(idx: int) -> Column:
+        inside = period <= idx if accumulated else period == idx
+        return money_sum(F.when(inside, F.col("_amount")).otherwise(zero()))
+
+    return by_period.groupBy(*keys).agg(
+        F.sum("_postings").alias("postings"),
+        F.sum(F.when(before, F.col("_postings")).otherwise(0)).alias("before_postings"),
+        money_sum(F.when(before, F.col("_amount")).otherwise(zero())).alias("before"),
+        F.array(*[amount(idx) for idx in range(len(periods))]).alias("amounts"),
     )
 
 
@@ -82,22 +78,6 @@ def to_long(sums: DataFrame, periods: Sequence[Period], *, signed: bool = True)
     )
 
 
-def own_balances(
-    postings: DataFrame,
-    hierarchy: DataFrame,
-    periods: Sequence[Period],
-    *,
-    accumulated: bool = True,
-    sections: Sequence[str] = SECTIONS,
-) -> DataFrame:
-    """Signed balance of each posted account's own postings at each period.
-
-    Columns: company, account, root_type, postings, period_idx, period_end, amount.
-    """
-    sums = attach_chart(period_sums(postings, periods, accumulated=accumulated), hierarchy)
-    return to_long(sums.where(F.col("root_type").isin(*sections)), periods)
-
-
 def period_grid(frame: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Repeat each row once per period (a generator, not a join)."""
     ends = F.array(*[F.lit(p.to_date) for p in periods])

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerframe.functions.labels import SECTIONS
 from ledgerframe.functions.money import convert, money, round_cents, zero
 from ledgerframe.operators.chart import group_company_closure
 from ledgerframe.operators.currency import rate9, rate_lookup
@@ -80,37 +81,35 @@ def consolidated_summary(
     )
 
 
-def consolidated_balance_sheet(
-    lines: DataFrame, company: DataFrame, currency_exchange: DataFrame, as_of: dt.date
-) -> DataFrame:
-    """Balance sheet of each group company with one amount column per member.
+def consolidated_balance_sheet(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Balance sheet of each group company, merged across its members' charts.
+
+    ``lines`` holds the members' statements in every group currency, named in
+    ``currency``; ``rates`` comes from ``member_rates``. Accounts merge by
+    section, display name and indent (charts built from one template share
+    them), totals and derived rows by kind. Spacers are left out.
 
-    Member statements are merged by line: accounts by section, display name and
-    indent (charts built from one template share them), totals and derived rows
-    by kind. Amounts are stated in the group's currency (rounded to cents when
-    converted); ``consolidated`` is their sum. Spacers are left out.
+    ``consolidated`` is the sum of ``members``, which lists each member's
+    amount. ``without_rate`` lists the members that are missing from it because
+    no exchange rate is known.
     """
-    rates = member_rates(company, currency_exchange, as_of).select(
-        "group_company", "member", "from_currency", "to_currency", "rate"
-    )
-    same = F.col("from_currency") == F.col("to_currency")
-    member_lines = (
+    keys = ["group_company", "currency", "row_kind", "root_type", "account_name", "indent", "period_end"]
+    members = rates.select("group_company", F.col("member").alias("company"), F.col("to_currency").alias("currency"))
+    per_member = (
         lines.where(F.col("row_kind") != "spacer")
-        .withColumnRenamed("company", "member")
-        .join(rates, "member")
-        .withColumn(
-            "stated",
-            F.when(same, F.col("amount")).otherwise(convert(F.col("amount"), rate9(F.col("rate")))).cast(
-                "decimal(38,9)"
-            ),
-        )
+        .join(members, ["company", "currency"])
+        .groupBy(*keys, "company")
+        .agg(money(F.sum("amount")).alias("amount"), F.min("row_no").alias("_row"))
     )
-    keys = ["group_company", "row_kind", "root_type", "account_name", "indent", "period_end"]
-    order = member_lines.groupBy(*keys).agg(F.min("row_no").alias("line_order"))
-    wide = member_lines.groupBy(*keys).pivot("member").agg(F.first("stated"))
-    total = member_lines.groupBy(*keys).agg(money(F.sum("stated")).alias("consolidated"))
-    return (
-        wide.join(order, keys, "left")
-        .join(total, keys, "left")
-        .withColumnRenamed("group_company", "company")
+    merged = per_member.groupBy(*keys).agg(
+        F.min("_row").alias("_row"),
+        money(F.sum("amount")).alias("consolidated"),
+        F.sort_array(F.collect_list(F.struct("company", "amount"))).alias("members"),
     )
+    unknown = rates.where("rate IS NULL").groupBy("group_company").agg(F.sort_array(F.collect_list("member")).alias("without_rate"))
+    section = F.coalesce(F.array_position(F.array(*map(F.lit, SECTIONS)), F.col("root_type")), F.lit(len(SECTIONS) + 1))
+    in_order = Window.partitionBy("group_company").orderBy(
+        section, F.col("row_kind") == "total_credit", F.col("row_kind") != "account", "_row", "account_name", "indent")
+    return merged.join(unknown, "group_company", "left").select(
+        F.col("group_company").alias("company"), "currency", F.dense_rank().over(in_order).alias("row_no"),
+        "row_kind", "root_type", "account_name", "indent", "period_end", "consolidated", "members", "without_rate")

@@ -71,7 +71,7 @@ def fx_rate_asof(company: DataFrame, currency_exchange: DataFrame, as_of: dt.dat
 
 def rate9(rate: Column) -> Column:
     """A double rate as an exact decimal rounded to 9 places."""
-    return F.round(rate.cast("decimal(38,20)"), 9).cast("decimal(13,9)")
+    return F.round(rate.cast("decimal(38,20)"), 9).cast("decimal(19,9)")
 
 
 def convert_balances(balances: DataFrame, rates: DataFrame, amount_col: str, out_col: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import money_sum, sub
 from ledgerframe.sources.schemas import GL_ENTRY
+from ledgerframe.sources.scratch import stage
 
 GL_COLUMNS = [f.name for f in GL_ENTRY.fields]
 
@@ -75,26 +76,18 @@ def ingest_split(gl: DataFrame, account: DataFrame, company: DataFrame) -> DataF
     return with_reason(current_versions(gl), account, company).select(*GL_COLUMNS, "reason")
 
 
-def ledger_ingest(gl: DataFrame, account: DataFrame, company: DataFrame) -> DataFrame:
-    """Clean current-state ledger: current versions whose validation passes."""
-    return ingest_split(gl, account, company).where(F.col("reason").isNull()).select(*GL_COLUMNS)
-
-
-def write_ingest(split: DataFrame, clean_path: str, quarantine_path: str, spread: int = 16) -> None:
+def write_ingest(split: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write the clean ledger partitioned by company and posting year, and the quarantine.
 
-    Rows are shuffled by (company, year, a hash of the posting name modulo
-    ``spread``), so each company-year folder is written by at most ``spread``
-    tasks: few files per folder, and a company-year holding a large share of
-    the ledger still spreads over ``spread`` tasks. Both writes overwrite, so
-    re-running on the same input leaves the same tables.
+    Versions are picked and validated once, for both outputs. Spark splits
+    large company-years over several tasks and joins small ones. Both writes
+    overwrite, so re-running on the same input leaves the same tables.
     """
-    split = split.withColumn("posting_year", F.year("posting_date"))
-    salt = F.pmod(F.xxhash64("name"), F.lit(spread))
+    split = stage(split.withColumn("posting_year", F.year("posting_date")))
     (
         split.where(F.col("reason").isNull())
         .drop("reason")
-        .repartition("company", "posting_year", salt)
+        .hint("rebalance", "company", "posting_year")
         .write.mode("overwrite")
         .partitionBy("company", "posting_year")
         .parquet(clean_path)
@@ -102,16 +95,6 @@ def write_ingest(split: DataFrame, clean_path: str, quarantine_path: str, spread
     split.where(F.col("reason").isNotNull()).drop("posting_year").write.mode("overwrite").parquet(quarantine_path)
 
 
-def merge_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a batch of posting versions into a current-state table.
-
-    Only a strictly newer ``modified`` replaces a row, so replaying a batch or
-    receiving an older version changes nothing, and any split of the feed into
-    batches, merged in any order, yields the same table.
-    """
-    return current_versions(target.select(*GL_COLUMNS).unionByName(changes.select(*GL_COLUMNS)))
-
-
 def ledger_upsert(gl: DataFrame) -> DataFrame:
     """Current version of every posting, values unchanged."""
     return current_versions(gl).select(*GL_COLUMNS)

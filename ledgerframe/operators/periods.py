@@ -3,24 +3,22 @@
 Periods are consecutive blocks of 12, 6, 3 or 1 months from the range start,
 inclusive at both ends, the last one clipped to the range end. The calendar is
 computed with Spark from the fiscal-year master. Statements then use the
-resulting handful of dates as literals in their plans, so every ledger row is
-assigned to its period by a projection inside whole-stage codegen instead of a
-join. The number of periods is bounded by the request (at most a few hundred),
-never by the data.
+resulting dates as literals in their plans. A posting's period follows from its
+date by arithmetic, in the same stage as the scan, however many periods a
+request has. Their number depends on the request, never on the data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.labels import PERIOD_MONTHS
 
-MAX_PERIODS = 1000
-
 
 @dataclass(frozen=True)
 class Period:
@@ -120,9 +118,7 @@ def resolve_periods(
     if end_date is None or end_date < start_date:
         raise ValueError("the period range ends before it starts")
     frame = calendar(fiscal_year, start_date, end_date, periodicity, key_by_fiscal_year=by_year, company=company)
-    rows = frame.orderBy("period_idx").limit(MAX_PERIODS + 1).collect()
-    if len(rows) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} periods requested")
+    rows = frame.orderBy("period_idx").collect()
     return [Period(r["period_idx"], r["period_key"], r["from_date"], r["to_date"], r["year_start_date"]) for r in rows]
 
 
@@ -143,9 +139,20 @@ def period_calendar(fiscal_year: DataFrame, from_fiscal_year: str, to_fiscal_yea
     return out
 
 
-def periods_frame(spark, periods: list[Period]) -> DataFrame:
-    """The resolved periods as a small DataFrame."""
-    rows = [(p.idx, p.key, p.from_date, p.to_date, p.year_start_date) for p in periods]
-    return spark.createDataFrame(
-        rows, "period_idx int, period_key string, from_date date, period_end date, year_start_date date"
+def period_index(date: Column, periods: Sequence[Period]) -> Column:
+    """The index of the period that holds ``date``; -1 before the first, their number after the last."""
+    start, last = periods[0].from_date, periods[-1]
+    months = 1 if len(periods) == 1 else _month(periods[1].from_date) - _month(start)
+    begun = F.dayofmonth(date) >= F.least(F.lit(start.day), F.dayofmonth(F.last_day(date)))
+    passed = F.year(date) * 12 + F.month(date) - _month(start) - F.when(begun, 0).otherwise(1)
+    return (
+        F.when(date < F.lit(start), -1)
+        .when(date > F.lit(last.to_date), len(periods))
+        .when(F.lit(len(periods) == 1), 0)
+        .otherwise(F.floor(passed / months))
+        .cast("int")
     )
+
+
+def _month(date: dt.date) -> int:
+    return date.year * 12 + date.month

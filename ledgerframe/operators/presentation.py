@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import labels as L
 from ledgerframe.functions.money import add, money, sub, zero
 from ledgerframe.operators.periods import Period
+from ledgerframe.operators.schedules import OUTPUT as SCHEDULE_OUTPUT
+from ledgerframe.operators.schedules import schedule_statement
 
 
 def label_rename(lines: DataFrame, mapping: Mapping[str, str] = L.FILING_RENAMES) -> DataFrame:
@@ -59,7 +61,7 @@ def growth_view(lines: DataFrame) -> DataFrame:
     by_row = Window.partitionBy("company", "row_no").orderBy("period_end")
     previous = F.lag("amount").over(by_row)
     ratio = F.try_divide(
-        F.lit(100.0) * (F.col("amount") - previous).cast("double"), F.abs(previous).cast("double")
+        F.lit(100.0) * sub(F.col("amount"), previous).cast("double"), F.abs(previous).cast("double")
     )
     growth = F.when(previous.isNull() | (previous == 0) | F.col("amount").isNull(), F.lit(None)).otherwise(ratio)
     return lines.where(F.col("row_kind") != "spacer").select(
@@ -67,39 +69,37 @@ def growth_view(lines: DataFrame) -> DataFrame:
     )
 
 
-def statement_pivot(
-    lines: DataFrame, periods: Sequence[Period], *, accumulated: bool = True, keys: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per line with a column per period and a ``total`` column.
+def _wide(lines: DataFrame, keys: Sequence[str], periods: Sequence[Period], total: Column) -> DataFrame:
+    """One row per line: its keys, a column per period named by the period's key, and a total."""
+    by_period = [F.max(F.when(F.col("period_end") == F.lit(p.to_date), F.col("amount"))).alias(p.key) for p in periods]
+    return lines.groupBy(*keys).agg(*by_period, money(total).alias("total"))
+
+
+def _line_total(periods: Sequence[Period], accumulated: bool) -> Column:
+    """The last period where accounts accumulate, the sum of periods otherwise and on derived rows."""
+    last = F.max(F.when(F.col("period_end") == F.lit(periods[-1].to_date), F.col("amount")))
+    summed = F.max(F.col("row_kind").isin("provisional", "total_credit", "unclosed") | F.lit(not accumulated))
+    return F.when(summed, money(F.sum("amount"))).otherwise(last)
+
+
+def statement_pivot(lines: DataFrame, periods: Sequence[Period], *, accumulated: bool = True) -> DataFrame:
+    """One row per statement line with a column per period and a ``total``, null on spacers."""
+    keys = ["company", "row_no", "row_kind", "account", "account_name", "indent"]
+    return _wide(lines, keys, periods, _line_total(periods, accumulated))
 
-    ``total`` is the last period on account and section-total rows when
-    accumulated (the sum of periods otherwise), the sum of periods on derived
-    rows, and null on spacers. Pivot values are passed explicitly, so Spark
-    plans a single aggregation without a distinct-values job.
+
+def schedule_pivot(lines: DataFrame, account: DataFrame, periods: Sequence[Period], *, accumulated: bool = True) -> DataFrame:
+    """Schedule statement with a column per period and a ``total``, the schedule tag first.
+
+    Each line's total takes part in the statement like one more period, so a
+    block's subtotal carries the sum of its lines' totals.
     """
-    keys = [p.key for p in periods] if keys is None else list(keys)
-    idx = {i: k for i, k in enumerate(keys)}
-    label = F.element_at(F.create_map(*[F.lit(x) for kv in idx.items() for x in kv]), F.col("period_idx"))
-    summed = F.col("row_kind").isin("provisional", "total_credit", "unclosed") | F.lit(not accumulated)
-    last = len(periods) - 1
-    wide = (
-        lines.withColumn("_period", label)
-        .groupBy("company", "row_no", "row_kind", "account", "account_name", "indent")
-        .pivot("_period", keys)
-        .agg(F.first("amount"))
-    )
-    totals = lines.groupBy("company", "row_no").agg(
-        money(F.sum("amount")).alias("_sum"),
-        F.max(F.when(F.col("period_idx") == last, F.col("amount"))).alias("_last"),
-    )
-    return wide.join(totals, ["company", "row_no"]).select(
-        "company", "row_no", "row_kind", "account", "account_name", "indent", *[F.col(f"`{k}`") for k in keys],
-        F.when(F.col("row_kind") == "spacer", F.lit(None))
-        .when(summed, F.col("_sum"))
-        .otherwise(F.col("_last"))
-        .cast("decimal(38,9)")
-        .alias("total"),
-    )
+    rest = [c for c in lines.columns if c not in ("period_end", "period_idx", "amount")]
+    totals = lines.groupBy(*rest).agg(money(_line_total(periods, accumulated)).alias("amount"))
+    with_totals = lines.select(*rest, "period_end", "amount").unionByName(totals, allowMissingColumns=True)
+    keys = [c for c in SCHEDULE_OUTPUT if c not in ("period_end", "amount")]
+    total = F.max(F.when(F.col("period_end").isNull(), F.col("amount")))
+    return _wide(schedule_statement(with_totals, account), keys, periods, total)
 
 
 def report_summary(

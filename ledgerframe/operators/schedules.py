@@ -9,13 +9,17 @@ running counts over a company window, then joined to the per-period amounts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import labels as L
 from ledgerframe.functions.money import blank, money, zero
 from ledgerframe.functions.labels import SCHEDULE_TAGS
+from ledgerframe.operators.balances import period_grid
 from ledgerframe.operators.chart import balance_sheet_accounts, stored_tags
+from ledgerframe.operators.periods import Period
 from ledgerframe.sources.scratch import stage
 
 SKELETON = ["company", "row_no", "row_kind", "account", "account_name", "parent_account", "indent", "is_group"]
@@ -221,11 +225,12 @@ def subtree_statement(lines: DataFrame, account: DataFrame, hierarchy: DataFrame
     return _renumber(body.drop("role", "block").unionByName(_subtotal_rows(subtotals, anchor)))
 
 
-def schedule_tag_totals(scan: DataFrame, account: DataFrame, hierarchy: DataFrame, periods) -> DataFrame:
+def schedule_tag_totals(own: DataFrame, account: DataFrame, hierarchy: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Total per valid tag and company at each period end, each posting counted once.
 
-    A posting counts toward the tag of its account's nearest ancestor-or-self
-    group carrying a valid tag (balance-sheet sections only).
+    ``own`` holds each account's own balance per period end. It counts toward
+    the tag of the account's nearest ancestor-or-self group carrying a valid
+    tag (balance-sheet sections only).
     """
     bs = balance_sheet_accounts(hierarchy)
     tags = (
@@ -240,24 +245,10 @@ def schedule_tag_totals(scan: DataFrame, account: DataFrame, hierarchy: DataFram
         .groupBy("company", "account")
         .agg(F.max_by("schedule", "_depth").alias("schedule"))
     )
-    ends = [p.to_date for p in periods]
-    per_tag = (
-        scan.join(owner, ["company", "account"])
-        .groupBy("company", "schedule")
-        .agg(*[money(F.sum(F.when(F.col("posting_date") <= F.lit(e), F.col("amount")).otherwise(0))).alias(f"_p{i}") for i, e in enumerate(ends)])
-    )
+    totals = own.join(owner, ["company", "account"]).groupBy("company", "schedule", "period_end").agg(money(F.sum("amount")).alias("amount"))
     groups = tags.groupBy("company", "schedule").agg(F.count(F.lit(1)).alias("groups"))
-    ends_arr = F.array(*[F.lit(e) for e in ends])
-    amounts = F.array(*[F.col(f"_p{i}") for i in range(len(ends))])
     return (
-        groups.join(per_tag, ["company", "schedule"], "left")
-        .select("company", "schedule", "groups", F.arrays_zip(ends_arr.alias("period_end"), amounts.alias("amount")).alias("_z"))
-        .select("company", "schedule", "groups", F.explode("_z").alias("_p"))
-        .select(
-            "company",
-            "schedule",
-            F.col("_p.period_end").alias("period_end"),
-            F.coalesce(F.col("_p.amount"), zero()).cast("decimal(38,9)").alias("amount"),
-            "groups",
-        )
+        period_grid(groups, periods)
+        .join(totals, ["company", "schedule", "period_end"], "left")
+        .select("company", "schedule", "period_end", F.coalesce("amount", zero()).alias("amount"), "groups")
     )

@@ -1,35 +1,42 @@
 """Run queued statement requests.
 
-The queue is parsed and validated with Spark (``sources.requests``). The live
-postings of every requested company are materialised once; each valid request
-then builds its own statement plan over that shared input — a balance sheet
-or a schedule balance sheet with its own periods, books, dimensions, currency
-and level — and writes it to its own folder. Invalid requests are recorded
-with their error instead of failing the batch. The queue is control data (a
-handful of requests per company), so its parsed options are read on the driver
-to parameterise the plans; no ledger data passes through the driver.
+The queue is parsed and validated with Spark (``sources.requests``). Requests
+that ask for the same periods, books, dimensions and currency share one
+statement plan over all their companies, however many these are; the report,
+level and view that each asks for are cut from its lines. So the number of
+plans follows from the options in use, not from the number of companies.
+Invalid requests and failed plans are recorded with their error instead of
+ending the batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import labels as L
+from ledgerframe.operators import presentation as P
 from ledgerframe.operators import schedules as SC
-from ledgerframe.operators import statement as S
 from ledgerframe.operators.ledger import live_postings
-from ledgerframe.sources.scratch import stage
 from ledgerframe.plans import statements as ST
 from ledgerframe.sources import requests as R
+from ledgerframe.sources.scratch import stage
 from ledgerframe.sources.tables import Tables
 
-STATUS_SCHEMA = "name string, report_name string, company string, status string, error string, rows bigint, output string"
+SHARED_OPTIONS = [
+    "filter_based_on", "from_fiscal_year", "to_fiscal_year", "period_start_date", "period_end_date", "periodicity",
+    "accumulated_values", "include_default_book_entries", "currency", "branch", "cost_center", "project",
+]
+RESULT = (
+    "schedule string, company string, row_no int, row_kind string, account string, account_name string, indent int, "
+    "is_group boolean, period_end date, amount decimal(38,9), growth double, request string"
+)
+LINE_KEY = ["company", "row_no", "period_end"]
 
 
 def _values(raw: str | None) -> tuple[str, ...]:
@@ -45,68 +52,92 @@ def _values(raw: str | None) -> tuple[str, ...]:
     return (str(parsed),)
 
 
-def request_options(request, default_currency: str | None) -> ST.StatementOptions:
-    """Statement options of one parsed request."""
-    by_dates = request["filter_based_on"] == "Date Range"
-    dims = {}
-    for column in ("branch", "cost_center", "project"):
-        values = _values(request[column])
-        if values:
-            dims[column] = values
-    currency = request["presentation_currency"] or None
-    if currency == default_currency:
-        currency = None
+def queued_requests(tables: Tables) -> DataFrame:
+    """Parsed requests that still wait, with their shared options in one form.
+
+    Options that a request's basis does not use are null, and so is a currency
+    that is the company's own. Requests with equal options have equal ``plan``.
+    """
+    queue = tables.prepared_report.where(F.col("status") == "Queued")
+    company = tables.company.select(F.col("name").alias("company"), "default_currency")
+    by_dates = F.col("filter_based_on") == "Date Range"
+    asked = F.nullif("presentation_currency", F.lit(""))
+    parsed = R.parse_requests(queue, tables.company, tables.fiscal_year).join(company, "company", "left")
+    requests = parsed.select(
+        "name", "report_name", "company", "level", "selected_view", "valid", "error",
+        F.when(by_dates, "Date Range").otherwise("Fiscal Year").alias("filter_based_on"),
+        *[F.when(~by_dates | by_dates.isNull(), F.col(c)).alias(c) for c in ("from_fiscal_year", "to_fiscal_year")],
+        *[F.when(by_dates, F.col(c)).alias(c) for c in ("period_start_date", "period_end_date")],
+        "periodicity", "accumulated_values", "include_default_book_entries",
+        F.when(~asked.eqNullSafe(F.col("default_currency")), asked).alias("currency"),
+        *[F.when(R.selected(F.col(c)), F.col(c)).alias(c) for c in ("branch", "cost_center", "project")],
+    )
+    return requests.withColumn("plan", F.md5(F.to_json(F.struct(*SHARED_OPTIONS))))
+
+
+def statement_options(shared) -> ST.StatementOptions:
+    """Statement options of the requests that share them."""
+    by_dates = shared["filter_based_on"] == "Date Range"
     return ST.StatementOptions(
-        from_fiscal_year=None if by_dates else request["from_fiscal_year"],
-        to_fiscal_year=None if by_dates else request["to_fiscal_year"],
-        start_date=dt.date.fromisoformat(request["period_start_date"]) if by_dates else None,
-        end_date=dt.date.fromisoformat(request["period_end_date"]) if by_dates else None,
-        periodicity=request["periodicity"],
-        accumulated=bool(request["accumulated_values"]),
-        include_default_book=bool(request["include_default_book_entries"]),
-        dimensions=dims,
-        cost_center_names=(),
-        companies=(request["company"],),
-        presentation_currency=currency,
-        level=request["level"] or "All",
+        from_fiscal_year=shared["from_fiscal_year"],
+        to_fiscal_year=shared["to_fiscal_year"],
+        start_date=dt.date.fromisoformat(shared["period_start_date"]) if by_dates else None,
+        end_date=dt.date.fromisoformat(shared["period_end_date"]) if by_dates else None,
+        periodicity=shared["periodicity"],
+        accumulated=shared["accumulated_values"],
+        include_default_book=shared["include_default_book_entries"],
+        dimensions={c: _values(shared[c]) for c in ("branch", "cost_center", "project") if shared[c]},
+        presentation_currency=shared["currency"],
     )
 
 
-def run_request(tables: Tables, chart, request, options: ST.StatementOptions) -> DataFrame:
-    """Statement lines of one request over tables whose ledger is already live."""
-    prep = ST.prepare(tables, options, chart, postings_are_live=True)
-    if request["report_name"] == L.SCHEDULE_REPORT:
-        return SC.schedule_statement(ST.core_statement(prep).lines, tables.account)
-    lines = ST.balance_sheet(tables, options, prep).lines
-    return lines.select(*S.LINE_COLUMNS)
-
-
-def report_request_batch(spark: SparkSession, tables: Tables, out: str, parallel: int = 1) -> DataFrame:
-    """Run every valid queued request; return one status row per request."""
-    parsed = R.parse_requests(tables.prepared_report, tables.company, tables.fiscal_year)
-    requests = parsed.join(
-        tables.company.select(F.col("name").alias("company"), "default_currency"), "company", "left"
-    ).collect()
-    valid_companies = sorted({r["company"] for r in requests if r["valid"]})
-    live = stage(live_postings(tables.gl_entry).where(F.col("company").isin(*valid_companies)))
-    shared = replace(tables, gl_entry=live)
-    chart = ST.resolve_chart(tables)
-
-    def run(r):
-        if not r["valid"]:
-            return (r["name"], r["report_name"], r["company"], "Invalid", r["error"], None, None)
-        target = f"{out}/{r['name']}"
+def requested_lines(tables: Tables, chart, requests: DataFrame, options: ST.StatementOptions) -> DataFrame:
+    """Result rows of requests that share ``options``, over a ledger that is already live."""
+    wanted = requests.select(F.col("name").alias("request"), "company", "report_name", "level", "selected_view")
+    postings = tables.gl_entry.join(wanted.select("company").distinct(), "company", "left_semi")
+    prep = ST.prepare(replace(tables, gl_entry=postings), options, chart, postings_are_live=True)
+    core = stage(ST.core_statement(prep).lines)
+    statutory = P.label_rename(core).join(wanted.where(F.col("report_name") == L.STATUTORY_REPORT), "company")
+    shown = F.coalesce(F.col("indent"), F.lit(0)) + 1 <= F.try_to_number(F.col("level"), F.lit("9"))
+    growth = P.growth_view(core).select(*LINE_KEY, "growth")
+    statutory = (
+        statutory.where((F.col("level") == "All") | shown)
+        .join(growth, LINE_KEY, "left")
+        .withColumn("growth", F.when(F.col("selected_view") == "Growth", F.col("growth")))
+    )
+    by_schedule = SC.schedule_statement(core, tables.account).join(wanted.where(F.col("report_name") == L.SCHEDULE_REPORT), "company")
+    columns = [part.split()[0] for part in RESULT.split(", ")]
+    return statutory.unionByName(by_schedule, allowMissingColumns=True).select(*columns)
+
+
+def report_request_batch(spark: SparkSession, tables: Tables, out: str) -> DataFrame:
+    """Run every valid queued request, in a folder of this run alone.
+
+    Writes the lines of all results to ``out``/results, by request, and one row
+    per request to ``out``/status, which is returned: ``status`` is Completed,
+    Invalid or Failed, with the error of the last two.
+    """
+    requests = stage(queued_requests(tables))
+    valid = requests.where("valid")
+    live = stage(live_postings(tables.gl_entry).join(valid.select("company").distinct(), "company", "left_semi"))
+    shared_tables, chart = replace(tables, gl_entry=live), ST.resolve_chart(tables)
+    results, failed = f"{out}/results", {}
+    spark.createDataFrame([], RESULT).write.mode("append").partitionBy("request").parquet(results)
+    for shared in valid.select("plan", *SHARED_OPTIONS).distinct().collect():
         try:
-            lines = run_request(shared, chart, r, request_options(r, r["default_currency"]))
-            lines.write.mode("overwrite").parquet(target)
-            rows = spark.read.parquet(target).count()
-            return (r["name"], r["report_name"], r["company"], "Completed", None, rows, target)
-        except ValueError as err:
-            return (r["name"], r["report_name"], r["company"], "Failed", str(err), None, None)
-
-    # Requests are independent plans. With ``parallel`` > 1 they are submitted from
-    # several threads and Spark runs them side by side; each plan then needs
-    # driver memory at the same time, so the default runs them one after another.
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        status = list(pool.map(run, sorted(requests, key=lambda x: x["name"])))
-    return spark.createDataFrame(status, STATUS_SCHEMA)
+            lines = requested_lines(shared_tables, chart, valid.where(F.col("plan") == shared["plan"]), statement_options(shared))
+            lines.write.mode("append").partitionBy("request").parquet(results)
+        except (ValueError, PySparkException) as error:
+            failed[shared["plan"]] = str(error)
+    written = spark.read.schema(RESULT).parquet(results).groupBy(F.col("request").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+    failures = spark.createDataFrame(list(failed.items()), "plan string, failure string")
+    done = F.col("valid") & F.col("failure").isNull()
+    status = requests.join(written, "name", "left").join(failures, "plan", "left").select(
+        "name", "report_name", "company",
+        F.when(done, "Completed").when(F.col("valid"), "Failed").otherwise("Invalid").alias("status"),
+        F.coalesce("error", "failure").alias("error"),
+        F.when(done, F.coalesce("rows", F.lit(0))).alias("rows"),
+        F.when(done, F.concat(F.lit(f"{results}/request="), "name")).alias("output"),
+    )
+    status.write.mode("overwrite").parquet(f"{out}/status")
+    return spark.read.schema(status.schema).parquet(f"{out}/status")

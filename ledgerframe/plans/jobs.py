@@ -9,6 +9,8 @@ as the statutory filing does.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from ledgerframe.operators import currency as X
 from ledgerframe.operators import ledger as G
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
-from ledgerframe.sources.scratch import stage
+from ledgerframe.sources.scratch import output_folder, stage
 from ledgerframe.operators.periods import period_calendar as _period_calendar
 from ledgerframe.operators.periods import resolve_periods
 from ledgerframe.operators.postings import book_filter, chart_match, ledger_scan as _ledger_scan
@@ -32,7 +34,9 @@ from ledgerframe.operators import consolidation as CO
 from ledgerframe.operators import schedules as SC
 from ledgerframe.operators import tag_suggest as TS
 from ledgerframe.plans import statements as ST
+from ledgerframe.plans.batch import report_request_batch as run_queue
 from ledgerframe.sources import requests as R
+from ledgerframe.sources.export import read_statement, write_statement
 from ledgerframe.sources.tables import Tables
 from ledgerframe.streaming import ledger_stream as LS
 
@@ -55,16 +59,15 @@ def _hierarchy(tables: Tables) -> DataFrame:
 # Ledger hygiene -----------------------------------------------------------------
 
 
-def _folder(spark: SparkSession, job: str) -> str:
-    from ledgerframe.sources.scratch import output_folder
-
-    return output_folder(spark, job)
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ledger_validate(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Validate every delivered row; rejected rows go to a quarantine table with their reason."""
     t = _tables(spark, base)
-    out = out or _folder(spark, "ledger_validate")
+    out = out or output_folder(spark, "ledger_validate")
     checked = G.with_reason(t.gl_entry, t.account, t.company)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return G.ledger_validate(t.gl_entry, t.account, t.company)
@@ -73,7 +76,7 @@ def ledger_validate(spark: SparkSession, base: str, out: str | None = None) -> D
 def ledger_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the clean current-state ledger (by company and year) and its quarantine; read it back."""
     t = _tables(spark, base)
-    out = out or _folder(spark, "ledger_ingest")
+    out = out or output_folder(spark, "ledger_ingest")
     G.write_ingest(G.ingest_split(t.gl_entry, t.account, t.company), f"{out}/clean", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/clean").select(*G.GL_COLUMNS)
 
@@ -81,9 +84,9 @@ def ledger_ingest(spark: SparkSession, base: str, out: str | None = None) -> Dat
 def ledger_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge the feed into a current-state table keyed by name and read the table back."""
     t = _tables(spark, base)
-    out = out or _folder(spark, "ledger_upsert")
-    LS.merge_batch(t.gl_entry, 0, f"{out}/state")
-    return LS.read_current(spark, f"{out}/state").select(*G.GL_COLUMNS)
+    out = out or output_folder(spark, "ledger_upsert")
+    LS.merge_batch(t.gl_entry, f"{out}/state")
+    return LS.read_current(spark, f"{out}/state")
 
 
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
@@ -110,9 +113,10 @@ def posting_account_audit(spark: SparkSession, base: str) -> DataFrame:
 # Chart ------------------------------------------------------------------------------
 
 
-def chart_load_validate(spark: SparkSession, base: str) -> DataFrame:
+def chart_load_validate(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the validated chart and read it back."""
     t = _tables(spark, base)
-    return C.chart_load_validate(t.account, ST.resolve_chart(t)[0])
+    return _written(C.chart_load_validate(t.account, ST.resolve_chart(t)[0]), out or output_folder(spark, "chart_load_validate"))
 
 
 def account_hierarchy(spark: SparkSession, base: str) -> DataFrame:
@@ -328,9 +332,6 @@ def pnl_crosscheck(spark: SparkSession, base: str) -> DataFrame:
 
 
 def statement_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    from ledgerframe.sources.export import read_statement, write_statement
-    from ledgerframe.sources.scratch import output_folder
-
     lines = _bs(spark, base).lines.select(*S.LINE_COLUMNS)
     target = out or output_folder(spark, "statement_export")
     write_statement(lines, target)
@@ -451,13 +452,16 @@ def schedule_subtotals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def schedule_balance_sheet(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Schedule statement of every company, written per company and read back in row order."""
-    from ledgerframe.sources.export import write_statement
-
-    t, _, lines = _statement_lines(spark, base)
-    out = out or _folder(spark, "schedule_balance_sheet")
-    write_statement(SC.schedule_statement(lines, t.account), out)
-    return spark.read.parquet(out).select(*SC.OUTPUT)
+    """Schedule statement of every company, written per company; its wide layout and summary figures beside it."""
+    t = _tables(spark, base)
+    bs = ST.balance_sheet(t, STANDARD)
+    lines = stage(bs.statement.lines)
+    out = out or output_folder(spark, "schedule_balance_sheet")
+    statement = SC.schedule_statement(lines, t.account)
+    write_statement(statement, f"{out}/statement")
+    P.schedule_pivot(lines, t.account, bs.statement.periods).write.mode("overwrite").parquet(f"{out}/wide")
+    bs.summary.write.mode("overwrite").parquet(f"{out}/summary")
+    return spark.read.schema(statement.schema).parquet(f"{out}/statement").select(*SC.OUTPUT)
 
 
 def schedule_balance_sheet_subtree(spark: SparkSession, base: str) -> DataFrame:
@@ -468,8 +472,8 @@ def schedule_balance_sheet_subtree(spark: SparkSession, base: str) -> DataFrame:
 def schedule_tag_totals(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     hierarchy, periods = _chart_and_periods(t, STANDARD)
-    scan = _ledger_scan(t.gl_entry, t.company, hierarchy, periods[-1].to_date)
-    return SC.schedule_tag_totals(scan, t.account, hierarchy, periods)
+    sums = B.attach_chart(B.period_sums(statement_postings(t.gl_entry, t.company), periods), hierarchy)
+    return SC.schedule_tag_totals(B.to_long(sums, periods), t.account, hierarchy, periods)
 
 
 def schedule_tag_suggest(spark: SparkSession, base: str) -> DataFrame:
@@ -489,8 +493,13 @@ def consolidated_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def consolidated_balance_sheet(spark: SparkSession, base: str) -> DataFrame:
-    t = _tables(spark, base)
-    return CO.consolidated_balance_sheet(ST.balance_sheet(t, STANDARD).lines, t.company, t.currency_exchange, REPORT_END)
+    prep = _prep(spark, base)
+    rates = CO.member_rates(prep.tables.company, prep.tables.currency_exchange, REPORT_END)
+    stated = [
+        ST.core_statement(replace(prep, options=replace(STANDARD, presentation_currency=currency))).lines.withColumn("currency", F.lit(currency))
+        for (currency,) in rates.select("to_currency").distinct().collect()
+    ]
+    return CO.consolidated_balance_sheet(reduce(DataFrame.unionByName, stated), rates)
 
 
 # Audits -----------------------------------------------------------------------------
@@ -535,8 +544,6 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream_folders(spark: SparkSession, job: str) -> dict[str, str]:
-    from ledgerframe.sources.scratch import output_folder
-
     root = output_folder(spark, job)
     return {k: f"{root}/{k}" for k in ("state", "out", "quarantine", "checkpoint")}
 
@@ -571,18 +578,13 @@ def balance_sheet_stream_refresh(spark: SparkSession, base: str) -> DataFrame:
     f = _stream_folders(spark, "balance_sheet_stream_refresh")
 
     def restate(state: DataFrame) -> DataFrame:
-        current = Tables(state, t.account, t.company, t.cost_center, t.fiscal_year, t.currency_exchange, t.prepared_report)
-        prep = ST.prepare(current, STANDARD, chart)
+        current = Tables(G.live(state), t.account, t.company, t.cost_center, t.fiscal_year, t.currency_exchange, t.prepared_report)
+        prep = ST.prepare(current, STANDARD, chart, postings_are_live=True)
         return ST.balance_sheet(current, STANDARD, prep).lines.select(*S.LINE_COLUMNS)
 
     LS.stream_statements(_feed(spark, base), f["state"], f["out"], f["checkpoint"], restate)
-    from ledgerframe.sources.export import read_statement
-
-    return read_statement(spark, f["out"]).select(*LONG)
+    return LS.read_statements(spark, f["out"]).select(*LONG)
 
 
 def report_request_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    from ledgerframe.plans.batch import report_request_batch as run_batch
-    from ledgerframe.sources.scratch import output_folder
-
-    return run_batch(spark, _tables(spark, base), out or output_folder(spark, "report_request_batch"))
+    return run_queue(spark, _tables(spark, base), out or output_folder(spark, "report_request_batch"))

@@ -109,6 +109,21 @@ def prepare(
     return Prepared(tables, options, tree, hierarchy, periods, sums)
 
 
+def company_rates(prep: Prepared, currency: str) -> DataFrame:
+    """Every company's rate to ``currency`` at the report's end."""
+    as_of = prep.options.rate_date or prep.periods[-1].to_date
+    return X.fx_rate_asof(prep.tables.company, prep.tables.currency_exchange, as_of, currency)
+
+
+def openings(prep: Prepared) -> DataFrame:
+    """Balances brought forward, in the statement's currency: converted by account, so that they add up."""
+    currency = prep.options.presentation_currency
+    if not currency:
+        return S.openings(prep.sums)
+    converted = X.convert_balances(prep.sums, company_rates(prep, currency), "before", "before")
+    return S.openings(converted)
+
+
 def converted_own(prep: Prepared, currency: str) -> DataFrame:
     """Own balances stated in ``currency`` at the report-end rate, rounded to cents.
 
@@ -116,10 +131,8 @@ def converted_own(prep: Prepared, currency: str) -> DataFrame:
     and total an exact sum of converted figures.
     """
     own = B.own_wide(prep.sums)
-    as_of = prep.options.rate_date or prep.periods[-1].to_date
-    rates = X.fx_rate_asof(prep.tables.company, prep.tables.currency_exchange, as_of, currency)
     r9 = X.rate9(F.col("rate"))
-    return own.join(rates.select("company", "rate"), "company", "left").select(
+    return own.join(company_rates(prep, currency).select("company", "rate"), "company", "left").select(
         "company", "account", "root_type", "postings",
         F.transform("amounts", lambda x: convert(x, r9).cast("decimal(38,9)")).alias("amounts"),
     )
@@ -129,7 +142,7 @@ def core_statement(prep: Prepared) -> S.Statement:
     """Ordered statement lines of every company, before any renames or cuts."""
     unclosed = None
     if prep.options.detect_unclosed:
-        unclosed = S.unclosed_year_check(S.openings(prep.sums))
+        unclosed = S.unclosed_year_check(openings(prep))
     own = None
     if prep.options.presentation_currency:
         own = converted_own(prep, prep.options.presentation_currency)
@@ -138,12 +151,17 @@ def core_statement(prep: Prepared) -> S.Statement:
 
 @dataclass(frozen=True)
 class BalanceSheet:
-    """The statutory balance sheet and what it delivers alongside its lines."""
+    """The statutory balance sheet and what it delivers alongside its lines.
+
+    ``messages`` has one row (company, message) for each warning: a year that
+    was not closed, or no exchange rate, without which a company has no lines.
+    """
 
     statement: S.Statement
     lines: DataFrame
     summary: DataFrame
     series: DataFrame
+    messages: DataFrame
 
 
 def balance_sheet(tables: Tables, options: StatementOptions, prep: Prepared | None = None) -> BalanceSheet:
@@ -152,8 +170,20 @@ def balance_sheet(tables: Tables, options: StatementOptions, prep: Prepared | No
     st = core_statement(prep)
     lines = P.level_filter(P.label_rename(st.lines), options.level)
     shown = st.lines.select("company").distinct()
+    currency = options.presentation_currency
+    company = tables.company.withColumn("default_currency", F.lit(currency)) if currency else tables.company
     summary = P.report_summary(
-        shown, st.totals, st.provisional, tables.company, accumulated=options.accumulated, last_idx=len(prep.periods) - 1
+        shown, st.totals, st.provisional, company, accumulated=options.accumulated, last_idx=len(prep.periods) - 1
     )
-    series = P.chart_series(st.totals, tables.company, accumulated=options.accumulated)
-    return BalanceSheet(st, lines, summary, series)
+    series = P.chart_series(st.totals, company, accumulated=options.accumulated)
+    return BalanceSheet(st, lines, summary, series, messages(prep))
+
+
+def messages(prep: Prepared) -> DataFrame:
+    """Warnings about the companies that have postings."""
+    found = S.unclosed_year_check(openings(prep)).where("message IS NOT NULL").select("company", "message")
+    currency = prep.options.presentation_currency
+    if currency:
+        missing = company_rates(prep, currency).where("rate IS NULL").join(prep.sums, "company", "left_semi")
+        found = found.unionByName(missing.select("company", F.lit(L.NO_RATE_MESSAGE.format(currency)).alias("message")))
+    return found

@@ -65,7 +65,8 @@ def _date(value: Column) -> Column:
     return F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
 
 
-def _present(value: Column) -> Column:
+def selected(value: Column) -> Column:
+    """Whether a dimension option names any value."""
     return ~(blank(value) | value.isin("[]", '""'))
 
 
@@ -116,7 +117,7 @@ def parse_requests(prepared_report: DataFrame, company: DataFrame, fiscal_year:
         .when(statutory & ~level.isin("1", "2", "3", "4", "All"), F.lit("bad_level"))
         .when(~blank(currency) & ~currency.isin(*L.PRESENTATION_CURRENCIES), F.lit("bad_currency"))
         .when(
-            (F.col("report_name") == L.SCHEDULE_REPORT) & (_present(f["cost_center"]) | _present(f["project"])),
+            (F.col("report_name") == L.SCHEDULE_REPORT) & (selected(f["cost_center"]) | selected(f["project"])),
             F.lit("dimension_not_allowed"),
         )
     )

@@ -1,20 +1,18 @@
 """Structured Streaming jobs over the ledger feed.
 
 Every job reads the feed with its declared schema and handles each micro-batch
-in ``foreachBatch``. Outputs are tables partitioned by ``epoch`` (the
-micro-batch id). A batch writes only its own ``epoch=<id>`` folder, in
-overwrite mode, and reads earlier state only from epochs below its own id. If a
-job stops after writing but before Spark commits the batch, the restarted query
-replays the same batch id over the same input and rewrites the same folder, so
-nothing is lost or applied twice. The checkpoint location records progress.
-
-* ``current_state``: every batch appends the posting versions that are newer
-  than what the table holds; readers take the newest version per name
-  (merge on read), so late, older versions never win.
-* ``balances``: per-account running debit, credit and balance, updated by the
-  change each batch makes to the live postings, snapshotted per epoch.
-* ``validated``: accepted and quarantined raw rows, with reasons.
-* ``statements``: balance sheets restated for the companies a batch touched.
+in ``foreachBatch``. A batch's id is also the number of what it writes, and it
+reads only what batches before it wrote. If a job stops after writing but
+before Spark commits the batch, the restarted query replays the same batch over
+the same state and overwrites the same output, so nothing is lost or applied
+twice. The checkpoint location records progress.
+
+* Current state: one row per posting, its newest version, in a bucketed table
+  (``sources.buckets``). Late, older versions never win.
+* Balances: debit, credit and number of live postings per account, kept for
+  each bucket of the state and written again with it.
+* Validation: accepted and quarantined raw rows, with reasons.
+* Statements: balance sheets restated for the companies a batch touched.
 """
 
 from __future__ import annotations
@@ -24,12 +22,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerframe.functions.money import money_sum, sub
 from ledgerframe.operators.ledger import GL_COLUMNS, current_versions, live, with_reason
-from ledgerframe.sources.schemas import GL_ENTRY
+from ledgerframe.sources.buckets import generations, read_buckets, with_bucket, write_generation
+from ledgerframe.sources.export import STATEMENT_SCHEMA
+from ledgerframe.sources.schemas import GL_ENTRY, SUM_MONEY
 
-STATE_COLUMNS = GL_COLUMNS
+BALANCES = (
+    StructType().add("company", "string").add("account", "string")
+    .add("debit", SUM_MONEY).add("credit", SUM_MONEY).add("postings", "long")
+)
+CHECKED = "name string, modified timestamp_ntz, reason string"
 
 
 def read_feed(
@@ -48,52 +53,29 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:  # a missing path is the only expected failure
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def _before(spark: SparkSession, path: str, epoch: int, schema) -> DataFrame:
-    """Rows of an epoch-partitioned table written by earlier batches."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("epoch") < epoch).select(*schema.fieldNames())
-
-
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
-
-
 def read_current(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current state table: the newest version of every posting."""
-    return current_versions(spark.read.parquet(state_path).select(*STATE_COLUMNS))
+    """The current-state table: one row per posting, its newest version."""
+    return read_buckets(spark, state_path, GL_ENTRY).select(*GL_COLUMNS)
 
 
-def merge_batch(batch: DataFrame, epoch: int, state_path: str) -> DataFrame:
-    """Append to the state the batch versions that are newer than the state's; return them.
+def merge_batch(batch: DataFrame, state_path: str, epoch: int | None = None) -> list[int]:
+    """Merge posting versions into the current-state table; return the buckets written.
 
-    The batch is first reduced to its newest version per name; a version that
-    is not strictly newer than the state's newest for its name is dropped.
+    The newest version of each posting stays, whatever the order of arrival.
+    ``epoch`` numbers the batches of one stream. Without it, the merge follows
+    whatever the table holds.
     """
     spark = batch.sparkSession
-    newest = current_versions(batch.select(*STATE_COLUMNS))
-    known = (
-        _before(spark, state_path, epoch, GL_ENTRY)
-        .groupBy("name")
-        .agg(F.max("modified").alias("_known"))
-    )
-    winners = (
-        newest.join(known, "name", "left")
-        .where(F.col("_known").isNull() | (F.col("modified") > F.col("_known")))
-        .select(*STATE_COLUMNS)
-    )
-    _write_epoch(winners, state_path, epoch)
-    return spark.read.parquet(f"{state_path}/epoch={epoch}").select(*STATE_COLUMNS)
+    done = generations(spark, state_path)
+    if epoch is None:
+        epoch = done[-1] + 1 if done else 0
+    elif done and done[-1] > epoch:
+        raise ValueError(f"{state_path} holds newer merges than batch {epoch}: keep a table and its checkpoint together")
+    arrived = with_bucket(batch.select(*GL_COLUMNS))
+    touched = [row["bucket"] for row in arrived.select("bucket").distinct().collect()]
+    stored = read_buckets(spark, state_path, GL_ENTRY, before=epoch, buckets=touched)
+    write_generation(current_versions(arrived.unionByName(stored)), state_path, epoch)
+    return touched
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
@@ -111,72 +93,39 @@ def stream_upsert(stream: DataFrame, state_path: str, checkpoint: str) -> Stream
     """Keep the current-state ledger at ``state_path`` up to date from the feed."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        merge_batch(batch, epoch, state_path)
+        merge_batch(batch, state_path, epoch)
 
     return _run(stream, handle, checkpoint)
 
 
-BALANCE_SCHEMA = "company string, account string, debit decimal(38,9), credit decimal(38,9), postings bigint"
+def _sums(rows: DataFrame, *keys: str, postings) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        money_sum("debit").alias("debit"), money_sum("credit").alias("credit"), postings.cast("long").alias("postings"))
 
 
 def stream_balances(stream: DataFrame, state_path: str, balances_path: str, checkpoint: str) -> StreamingQuery:
     """Running debit, credit and balance per (company, account) of the live postings.
 
-    A batch's winning versions replace earlier versions of the same names: the
-    earlier live contribution is subtracted and the new one added, so a
-    cancellation version removes what its original added.
+    A batch sums the buckets of the state that it changed, so a cancellation
+    takes out what its original added.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        winners = merge_batch(batch, epoch, state_path)
-        earlier = current_versions(_before(spark, state_path, epoch, GL_ENTRY)).join(
-            winners.select("name"), "name", "left_semi"
-        )
-        change = (
-            live(winners).select("company", "account", "debit", "credit", F.lit(1).alias("n"))
-            .unionByName(
-                live(earlier).select(
-                    "company", "account", (-F.col("debit")).alias("debit"), (-F.col("credit")).alias("credit"),
-                    F.lit(-1).alias("n"),
-                )
-            )
-            .groupBy("company", "account")
-            .agg(money_sum("debit").alias("debit"), money_sum("credit").alias("credit"), F.sum("n").alias("postings"))
-        )
-        previous = _latest_balances(spark, balances_path, epoch)
-        updated = (
-            previous.unionByName(change)
-            .groupBy("company", "account")
-            .agg(money_sum("debit").alias("debit"), money_sum("credit").alias("credit"),
-                 F.sum("postings").cast("long").alias("postings"))
-        )
-        _write_epoch(updated, balances_path, epoch)
+        touched = merge_batch(batch, state_path, epoch)
+        changed = read_buckets(batch.sparkSession, state_path, GL_ENTRY, buckets=touched)
+        sums = _sums(live(changed), "bucket", "company", "account", postings=F.count(F.lit(1)))
+        # A bucket without live postings still needs a row, to replace its earlier sums.
+        empty = changed.select("bucket").distinct().withColumn("postings", F.lit(0).cast("long"))
+        write_generation(sums.unionByName(empty, allowMissingColumns=True), balances_path, epoch)
 
     return _run(stream, handle, checkpoint)
 
 
-def _latest_balances(spark: SparkSession, path: str, epoch: int) -> DataFrame:
-    empty = spark.createDataFrame([], BALANCE_SCHEMA)
-    if not _exists(spark, path):
-        return empty
-    table = spark.read.parquet(path).where(F.col("epoch") < epoch)
-    last = table.agg(F.max("epoch").alias("epoch"))
-    return table.join(last, "epoch").select("company", "account", "debit", "credit", "postings")
-
-
 def read_balances(spark: SparkSession, path: str) -> DataFrame:
-    """The latest balance snapshot: accounts with at least one live posting."""
-    table = spark.read.parquet(path)
-    last = table.agg(F.max("epoch").alias("epoch"))
-    return (
-        table.join(last, "epoch")
-        .where(F.col("postings") > 0)
-        .select(
-            "company", "account", "debit", "credit", sub(F.col("debit"), F.col("credit")).alias("balance"),
-            "postings",
-        )
-    )
+    """The latest balances: accounts with at least one live posting."""
+    parts = read_buckets(spark, path, BALANCES).where(F.col("postings") > 0)
+    return _sums(parts, "company", "account", postings=F.sum("postings")).select(
+        "company", "account", "debit", "credit", sub(F.col("debit"), F.col("credit")).alias("balance"), "postings")
 
 
 def stream_validate(
@@ -187,25 +136,17 @@ def stream_validate(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         checked = with_reason(batch.select(*GL_COLUMNS), account, company)
-        _write_epoch(checked.where(F.col("reason").isNull()).drop("reason"), accepted_path, epoch)
-        _write_epoch(checked.where(F.col("reason").isNotNull()), quarantine_path, epoch)
+        accepted, rejected = F.col("reason").isNull(), F.col("reason").isNotNull()
+        for rows, path in ((checked.where(accepted), accepted_path), (checked.where(rejected), quarantine_path)):
+            rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
     return _run(stream, handle, checkpoint)
 
 
 def read_validation(spark: SparkSession, accepted_path: str, quarantine_path: str) -> DataFrame:
     """One row per distinct raw row (name, modified) with its copies and reason."""
-    parts = []
-    if _exists(spark, accepted_path):
-        parts.append(spark.read.parquet(accepted_path).select("name", "modified", F.lit(None).cast("string").alias("reason")))
-    if _exists(spark, quarantine_path):
-        parts.append(spark.read.parquet(quarantine_path).select("name", "modified", "reason"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("name", "modified").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("reason").alias("reason")
-    )
+    rows = spark.read.schema(CHECKED).parquet(accepted_path).unionByName(spark.read.schema(CHECKED).parquet(quarantine_path))
+    return rows.groupBy("name", "modified").agg(F.count(F.lit(1)).alias("copies"), F.max("reason").alias("reason"))
 
 
 def stream_statements(
@@ -217,21 +158,23 @@ def stream_statements(
 ) -> StreamingQuery:
     """Restate the statements of the companies each batch touches.
 
-    ``restate`` turns a current-state ledger into statement lines (one company
-    per ``company`` value). Only the touched companies' partitions of the
-    statements table are replaced.
+    ``restate`` turns a current-state ledger into statement lines. A company is
+    touched if a posting of it arrives, or if one moves to another company.
+    Only the touched companies' parts of the statements table are replaced,
+    also where no line is left.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        winners = merge_batch(batch, epoch, state_path)
-        touched = winners.select("company").distinct()
-        state = current_versions(
-            spark.read.parquet(state_path).where(F.col("epoch") <= epoch).select(*STATE_COLUMNS)
-        ).join(touched, "company", "left_semi")
-        lines = restate(state).join(touched, "company", "left_semi")
+        buckets = merge_batch(batch, state_path, epoch)
+        replaced = read_buckets(spark, state_path, GL_ENTRY, before=epoch, buckets=buckets).join(
+            batch.select("name"), "name", "left_semi")
+        touched = batch.select("company").union(replaced.select("company")).where("company IS NOT NULL").distinct()
+        lines = restate(read_current(spark, state_path).join(touched, "company", "left_semi"))
+        # A row without a number makes Spark replace the part of a company that has no lines any more.
+        whole = lines.join(touched, "company", "left_semi").unionByName(touched, allowMissingColumns=True)
         (
-            lines.repartition("company")
+            whole.repartition("company")
             .sortWithinPartitions("company", "row_no", "period_end")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -241,3 +184,7 @@ def stream_statements(
 
     return _run(stream, handle, checkpoint)
 
+
+def read_statements(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained statement lines."""
+    return spark.read.schema(STATEMENT_SCHEMA).parquet(path).where("row_no IS NOT NULL")

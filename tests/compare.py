@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral_value() or True else v
+        return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
