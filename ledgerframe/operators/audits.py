@@ -1,10 +1,4 @@
-"""Ledger audits: fiscal-year labels, late entries and activity statistics.
-
-The expected fiscal year of a posting comes from a day calendar derived from
-the fiscal-year master (one row per day a fiscal year covers). Postings are
-matched to it by an equi-join on the posting date, a broadcastable lookup whose
-size is bounded by the calendar span, never by the ledger.
-"""
+"""Ledger audits: fiscal-year labels, late entries and activity statistics."""
 
 from __future__ import annotations
 
@@ -14,38 +8,26 @@ from pyspark.sql import functions as F
 from ledgerframe.operators.ledger import live_postings
 
 
-def fiscal_day_calendar(fiscal_year: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Best enabled fiscal year per day: per (company, day) for company-specific
-    years, and per day for years open to all. Where several apply, the latest
-    ``year_start_date`` wins (then the greatest name)."""
-    days = fiscal_year.where(F.col("disabled") == 0).select(
-        "name",
-        "year_start_date",
-        "year_end_date",
-        "companies",
-        F.explode(F.sequence("year_start_date", "year_end_date")).alias("day"),
-    )
-    best = F.max_by(F.struct("name", "year_end_date"), F.struct("year_start_date", "name")).alias("_fy")
-    specific = (
-        days.where(F.size("companies") > 0)
-        .select("*", F.explode("companies").alias("company"))
-        .groupBy("company", "day")
-        .agg(best)
-    )
-    general = days.where(F.size("companies") == 0).groupBy("day").agg(best)
-    return specific, general
-
-
 def expected_fiscal_year(postings: DataFrame, fiscal_year: DataFrame) -> DataFrame:
-    """Add ``expected_fiscal_year`` and ``expected_year_end`` to each posting."""
-    specific, general = fiscal_day_calendar(fiscal_year)
-    s = specific.select("company", F.col("day").alias("posting_date"), F.col("_fy").alias("_s"))
-    g = general.select(F.col("day").alias("posting_date"), F.col("_fy").alias("_g"))
-    joined = postings.join(s, ["company", "posting_date"], "left").join(g, "posting_date", "left")
-    fy = F.coalesce(F.col("_s"), F.col("_g"))
-    return joined.withColumn("expected_fiscal_year", fy["name"]).withColumn(
-        "expected_year_end", fy["year_end_date"]
-    ).drop("_s", "_g")
+    """Add ``expected_fiscal_year`` and ``expected_year_end`` to each posting.
+
+    A year of the posting's company goes before one open to all; where several
+    apply, the latest start wins, then the greatest name. Each company brings
+    the list of its own years. Years open to all become one row per day.
+    """
+    years = fiscal_year.where(F.col("disabled") == 0).select("companies", F.struct("year_start_date", "name", "year_end_date").alias("_year"))
+    own = years.select(F.explode("companies").alias("company"), "_year").groupBy("company").agg(F.collect_list("_year").alias("_own"))
+    by_day = (
+        years.where(F.size("companies") == 0)
+        .select("_year", F.explode(F.sequence("_year.year_start_date", "_year.year_end_date")).alias("posting_date"))
+        .groupBy("posting_date")
+        .agg(F.max("_year").alias("_open"))
+    )
+    day = F.col("posting_date")
+    in_own = F.array_max(F.filter("_own", lambda y: day.between(y["year_start_date"], y["year_end_date"])))
+    year = F.coalesce(in_own, F.col("_open"))
+    joined = postings.join(own, "company", "left").join(by_day, "posting_date", "left")
+    return joined.withColumns({"expected_fiscal_year": year["name"], "expected_year_end": year["year_end_date"]}).drop("_own", "_open")
 
 
 def fiscal_year_mismatch(gl: DataFrame, fiscal_year: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ def test_quantiles_within_rank_tolerance(spark, odd):
         assert r["postings"] == len(values)
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             share = sum(1 for x in values if x <= v) / len(values)
-            assert q - 0.01 <= share <= q + 0.01 or share >= q
+            exact = values[math.ceil(q * len(values)) - 1]
+            assert abs(share - q) <= 0.01 or abs(v - exact) <= 0.05 * exact
 
 
 def test_tag_suggestions_on_held_out_labels(spark, small):

@@ -5,12 +5,16 @@ from __future__ import annotations
 import glob
 import shutil
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
 from ledgerframe.operators import ledger as G
+from ledgerframe.operators import statement as S
+from ledgerframe.plans import jobs
+from ledgerframe.plans import statements as ST
 from ledgerframe.sources.tables import Tables
 from ledgerframe.streaming import ledger_stream as LS
 
@@ -79,12 +83,61 @@ def test_stream_balances_equal_live_totals(spark, feed):
     assert diff([tuple(r) for r in streamed.collect()], [tuple(r) for r in expected.collect()]) == ""
 
 
-def test_replayed_batch_changes_nothing(spark, feed):
+def _stored(spark, state):
+    """What the table holds: its newest rows as they are stored, without picking versions."""
+    return sorted((tuple(r) for r in LS.read_current(spark, state).collect()), key=str)
+
+
+def test_merges_add_to_the_table_in_any_order(spark, feed):
     folder, gl = feed
-    out = tempfile.mkdtemp(prefix="ledgerframe-replay-")
-    batch = spark.read.parquet(f"{folder}/batch-0.parquet")
-    LS.merge_batch(batch, 0, f"{out}/state")
-    first = sorted(tuple(r) for r in LS.read_current(spark, f"{out}/state").collect())
-    LS.merge_batch(batch, 0, f"{out}/state")
-    again = sorted(tuple(r) for r in LS.read_current(spark, f"{out}/state").collect())
-    assert first == again
+    first, second = (spark.read.parquet(f"{folder}/batch-{i}.parquet") for i in (0, 1))
+    expected = sorted((tuple(r) for r in G.current_versions(first.unionByName(second)).select(*G.GL_COLUMNS).collect()), key=str)
+    for order in ((first, second), (second, first)):
+        state = tempfile.mkdtemp(prefix="ledgerframe-merge-")
+        for batch in order:
+            LS.merge_batch(batch, state)
+        assert _stored(spark, state) == expected
+        LS.merge_batch(order[0], state)  # a replay
+        assert _stored(spark, state) == expected
+
+
+def test_a_table_with_another_history_is_refused(spark, feed):
+    folder, _ = feed
+    state = tempfile.mkdtemp(prefix="ledgerframe-merge-")
+    for _ in range(2):
+        LS.merge_batch(spark.read.parquet(f"{folder}/batch-0.parquet"), state)
+    with pytest.raises(ValueError, match="newer merges"):
+        LS.merge_batch(spark.read.parquet(f"{folder}/batch-1.parquet"), state, epoch=0)
+
+
+def test_statements_follow_cancellations_of_a_whole_company(spark, odd, feed):
+    folder, gl = feed
+    tables = Tables.read(spark, odd)
+    company = "Amihan Textiles Corp."
+    later = F.col("modified") + F.expr("INTERVAL 9 YEARS")
+    cancelled = G.live_postings(gl).where(F.col("company") == company).select(
+        *[c for c in gl.columns if c not in ("modified", "is_cancelled", "docstatus")], later.alias("modified"),
+        F.lit(1).alias("is_cancelled"), F.lit(2).alias("docstatus")).select(*gl.columns)
+    arrivals = tempfile.mkdtemp(prefix="ledgerframe-arrivals-")
+    out = tempfile.mkdtemp(prefix="ledgerframe-out-")
+    chart = ST.resolve_chart(tables)
+
+    def statement(ledger):
+        prep = ST.prepare(replace(tables, gl_entry=ledger), jobs.STANDARD, chart, postings_are_live=True)
+        return ST.core_statement(prep).lines.select(*S.LINE_COLUMNS)
+
+    def run():
+        stream = LS.read_feed(spark, arrivals, files_per_batch=2)
+        LS.stream_statements(stream, f"{out}/state", f"{out}/lines", f"{out}/checkpoint", lambda state: statement(G.live(state)))
+        return LS.read_statements(spark, f"{out}/lines").select(*S.LINE_COLUMNS)
+
+    for i in range(4):
+        shutil.copy(f"{folder}/batch-{i}.parquet", f"{arrivals}/batch-{i}.parquet")
+    assert run().where(F.col("company") == company).count() > 0
+    cancelled.coalesce(1).write.parquet(f"{out}/cancelled")
+    for i, file in enumerate(glob.glob(f"{out}/cancelled/*.parquet")):
+        shutil.copy(file, f"{arrivals}/cancelled-{i}.parquet")
+    lines = run()
+    assert lines.where(F.col("company") == company).count() == 0
+    expected = statement(G.live_postings(gl.unionByName(cancelled)))
+    assert diff([tuple(r) for r in lines.collect()], [tuple(r) for r in expected.collect()]) == ""
