@@ -104,7 +104,8 @@ def mark_duplicates(docs: DataFrame, columns: list[str] | None = None, max_filte
     alone = rows.filter(~F.col("_repeats")).select(
         *columns, "text_sha256", F.lit(1).cast("long").alias("group_size"), F.col("_rank.doc_id").alias("keep_id"), F.lit(True).alias("kept"))
     repeats = stage(rows.filter("_repeats"))  # written once, so that the row numbers hold
-    groups = repeats.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"), F.min("_rank").alias("_first"))
+    groups = stage(  # on its own, so that Spark can split a group that very many rows share
+        repeats.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"), F.min("_rank").alias("_first")))
     decided = repeats.join(groups, "text_sha256").select(
         *columns, "text_sha256", "group_size", F.col("_first.doc_id").alias("keep_id"), (F.col("_rank.row") == F.col("_first.row")).alias("kept"))
     return alone.unionByName(decided)
