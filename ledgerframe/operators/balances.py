@@ -159,8 +159,8 @@ def sum_arrays(col: str, n: int) -> Column:
     return F.array(*[money_sum(F.col(col)[i]) for i in range(n)])
 
 
-def rollup_wide(own: DataFrame, hierarchy: DataFrame, n: int) -> DataFrame:
-    """Roll-up of every balance-sheet account of the chart, posted to or not.
+def rollup_wide(own: DataFrame, hierarchy: DataFrame, n: int, sections: Sequence[str] = SECTIONS) -> DataFrame:
+    """Roll-up of every account in ``sections`` of the chart, posted to or not.
 
     Columns: company, account, root_type, depth, amounts (0 where nothing is below).
     """
@@ -171,7 +171,7 @@ def rollup_wide(own: DataFrame, hierarchy: DataFrame, n: int) -> DataFrame:
         .agg(sum_arrays("amounts", n).alias("_rolled"))
         .withColumnRenamed("ancestor", "account")
     )
-    chart = hierarchy.where(F.col("root_type").isin(*SECTIONS)).select("company", "account", "root_type", "depth")
+    chart = hierarchy.where(F.col("root_type").isin(*sections)).select("company", "account", "root_type", "depth")
     return chart.join(rolled, ["company", "account"], "left").select(
         "company", "account", "root_type", "depth", F.coalesce("_rolled", zeros(n)).alias("amounts")
     )

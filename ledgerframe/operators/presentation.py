@@ -76,9 +76,12 @@ def _wide(lines: DataFrame, keys: Sequence[str], periods: Sequence[Period], tota
 
 
 def _line_total(periods: Sequence[Period], accumulated: bool) -> Column:
-    """The last period where accounts accumulate, the sum of periods otherwise and on derived rows."""
+    """The last period where accounts accumulate, the sum of periods otherwise and on derived rows.
+
+    The amount of unclosed years is the same in all periods and counts once.
+    """
     last = F.max(F.when(F.col("period_end") == F.lit(periods[-1].to_date), F.col("amount")))
-    summed = F.max(F.col("row_kind").isin("provisional", "total_credit", "unclosed") | F.lit(not accumulated))
+    summed = F.max(F.col("row_kind").isin("provisional", "total_credit") | (F.lit(not accumulated) & (F.col("row_kind") != "unclosed")))
     return F.when(summed, money(F.sum("amount"))).otherwise(last)
 
 
@@ -88,14 +91,22 @@ def statement_pivot(lines: DataFrame, periods: Sequence[Period], *, accumulated:
     return _wide(lines, keys, periods, _line_total(periods, accumulated))
 
 
-def schedule_pivot(lines: DataFrame, account: DataFrame, periods: Sequence[Period], *, accumulated: bool = True) -> DataFrame:
+def schedule_pivot(
+    lines: DataFrame, account: DataFrame, periods: Sequence[Period], *, accumulated: bool = True, unclosed: DataFrame | None = None
+) -> DataFrame:
     """Schedule statement with a column per period and a ``total``, the schedule tag first.
 
     Each line's total takes part in the statement like one more period, so a
-    block's subtotal carries the sum of its lines' totals.
+    block's subtotal carries the sum of its lines' totals. The total of the
+    provisional result still has in it what ``unclosed`` (company, unclosed)
+    took out of its periods.
     """
     rest = [c for c in lines.columns if c not in ("period_end", "period_idx", "amount")]
     totals = lines.groupBy(*rest).agg(money(_line_total(periods, accumulated)).alias("amount"))
+    if unclosed is not None:
+        taken = money(F.coalesce("unclosed", F.lit(0)) * len(periods))
+        totals = totals.join(unclosed.select("company", "unclosed"), "company", "left").withColumn(
+            "amount", F.when(F.col("row_kind") == "provisional", add(F.col("amount"), taken)).otherwise(F.col("amount"))).drop("unclosed")
     with_totals = lines.select(*rest, "period_end", "amount").unionByName(totals, allowMissingColumns=True)
     keys = [c for c in SCHEDULE_OUTPUT if c not in ("period_end", "amount")]
     total = F.max(F.when(F.col("period_end").isNull(), F.col("amount")))

@@ -25,7 +25,6 @@ from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
 from ledgerframe.sources.scratch import output_folder, stage
 from ledgerframe.operators.periods import period_calendar as _period_calendar
-from ledgerframe.operators.periods import resolve_periods
 from ledgerframe.operators.postings import book_filter, chart_match, ledger_scan as _ledger_scan
 from ledgerframe.operators.postings import cost_center_selection, dimension_filter as _dimension_filter
 from ledgerframe.operators.postings import dimension_semi_join, statement_postings
@@ -175,16 +174,7 @@ def dimension_filter(spark: SparkSession, base: str) -> DataFrame:
 
 def _chart_and_periods(t: Tables, options: ST.StatementOptions):
     """Resolved hierarchy and periods of ``options``, without aggregating the ledger."""
-    hierarchy = _hierarchy(t)
-    periods = resolve_periods(
-        t.fiscal_year,
-        periodicity=options.periodicity,
-        from_fiscal_year=options.from_fiscal_year,
-        to_fiscal_year=options.to_fiscal_year,
-        start_date=options.start_date,
-        end_date=options.end_date,
-    )
-    return hierarchy, periods
+    return _hierarchy(t), ST.periods_of(t, options)
 
 
 def _prep(spark: SparkSession, base: str, options: ST.StatementOptions = STANDARD) -> ST.Prepared:

@@ -68,6 +68,21 @@ def resolve_chart(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tree, C.reached(tree)
 
 
+def periods_of(tables: Tables, options: StatementOptions) -> tuple[Period, ...]:
+    """The reporting periods of a request."""
+    return tuple(
+        resolve_periods(
+            tables.fiscal_year,
+            periodicity=options.periodicity,
+            from_fiscal_year=options.from_fiscal_year,
+            to_fiscal_year=options.to_fiscal_year,
+            start_date=options.start_date,
+            end_date=options.end_date,
+            company=options.companies[0] if options.companies and len(options.companies) == 1 else None,
+        )
+    )
+
+
 def prepare(
     tables: Tables,
     options: StatementOptions,
@@ -81,17 +96,7 @@ def prepare(
     live postings (for example a materialised current-state ledger).
     """
     tree, hierarchy = resolve_chart(tables) if chart is None else chart
-    periods = tuple(
-        resolve_periods(
-            tables.fiscal_year,
-            periodicity=options.periodicity,
-            from_fiscal_year=options.from_fiscal_year,
-            to_fiscal_year=options.to_fiscal_year,
-            start_date=options.start_date,
-            end_date=options.end_date,
-            company=options.companies[0] if options.companies and len(options.companies) == 1 else None,
-        )
-    )
+    periods = periods_of(tables, options)
     dimension_tables = {}
     if options.cost_center_names:
         dimension_tables["cost_center"] = cost_center_selection(tables.cost_center, options.cost_center_names)

@@ -19,9 +19,10 @@ def write_statement(lines: DataFrame, path: str, fmt: str = "parquet") -> None:
     Lines are hash-partitioned by company so each company's folder is written by
     one task, then sorted within partitions; re-running replaces the output.
     """
+    order = [c for c in ("company", "row_no", "period_end") if c in lines.columns]
     (
         lines.repartition("company")
-        .sortWithinPartitions("company", "row_no", "period_end")
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy("company")
         .format(fmt)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import convert
 from ledgerframe.operators import presentation as P
-from ledgerframe.plans import batch, jobs
+from ledgerframe.plans import batch, filing, jobs
 from ledgerframe.plans import statements as ST
 from ledgerframe.sources import schemas
 from ledgerframe.sources.tables import Tables
@@ -73,13 +74,17 @@ ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def ledger(spark, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("ledger"))
-    for name, rows in ROWS.items():
+def write_tables(spark, folder: str, tables: dict[str, list[dict]]) -> None:
+    for name, rows in tables.items():
         schema = schemas.TABLES[name]
         frame = spark.createDataFrame([(json.dumps(r),) for r in rows], "row string").select(F.from_json("row", schema).alias("r")).select("r.*")
         frame.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.fixture(scope="module")
+def ledger(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("ledger"))
+    write_tables(spark, folder, ROWS)
     return folder
 
 
@@ -221,3 +226,25 @@ def test_pivot_total_of_movements(spark, ledger):
     sheet = ST.balance_sheet(Tables.read(spark, ledger), options)
     (cash,) = P.statement_pivot(sheet.lines, sheet.statement.periods, accumulated=False).where("account = 'Cash - Alpha'").collect()
     assert [float(cash[c]) for c in ("2022", "2023", "2024", "total")] == [100, 30, 0, 130]
+
+
+def test_schedule_report_counts_unclosed_years_once(spark, tmp_path_factory, ledger):
+    folder = str(tmp_path_factory.mktemp("unclosed"))
+    early = [r | {"name": f"early-{r['name']}", "posting_date": "2021-05-01"} for r in _gl()[:1]]  # cash without its other side
+    write_tables(spark, folder, ROWS | {"gl_entry": _gl() + early})
+    report = filing.schedule_report(spark, folder).where("company = 'Alpha'")
+    assert report.columns[0] == "schedule" and {r["message"] for r in report.collect()} == {"Previous Financial Year is not closed"}
+    by_name = {r["account_name"]: [r[c] if r[c] is None else float(r[c]) for c in ("2022", "2023", "2024", "total")] for r in report.collect()}
+    assert by_name["Unclosed Fiscal Years Profit / Loss (Credit)"] == [100, 100, 100, 100]
+    # 100 a year of provisional result, all of it unclosed; the total is that before the reduction.
+    assert by_name["Provisional Profit / Loss (Credit)"] == [0, 0, 0, 300]
+
+
+def test_year_end_filing_ties_out(spark, ledger, tmp_path):
+    out = str(tmp_path / "filing")
+    filed = {r["company"]: r for r in filing.year_end_filing(spark, ledger, out).collect()}
+    alpha = filed["Alpha"]
+    assert [float(alpha[c]) for c in ("total_asset", "total_liability", "total_equity", "profit", "result_to_date", "difference")] == [130, 0, 130, 0, 0, 0]
+    assert alpha["balanced"] and alpha["left_out"] == 0 and alpha["message"] is None and set(filed) == set(COMPANIES)
+    for statement in ("balance_sheet", "income_statement", "cash_flow_statement", "changes_in_equity"):
+        assert os.path.isdir(f"{out}/{statement}")
