@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix of all sources takes, in training order."""
     mixed = mixing.mix(table(spark, folder, "documents").select("doc_id", "source", "text"))
     first_due = F.element_at("positions", 1)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.when(F.size("positions") > 0, first_due).alias("first_due")).orderBy(F.asc_nulls_last("first_due"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.when(F.size("positions") > 0, first_due).alias("first_due")).orderBy(F.asc_nulls_last("first_due"), "doc_id")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
