@@ -45,7 +45,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``reply_to``: among the earlier messages whose own words it quotes, those
     at the lowest level count, then the one with the most characters quoted,
     then the latest. It is null where no original is found. Null texts are
-    empty; messages without an id are neither linked nor quoted.
+    empty; messages without an id are neither linked nor quoted. Where an id
+    repeats, what was sent first says what it answers.
     """
 
     @F.pandas_udf("array<struct<level:int,passage:string>>")
@@ -62,7 +63,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
         quoted.join(originals, "key").filter("original < message")
         .groupBy("message", "level", "original").agg(F.sum("weight").alias("weight"))
         .groupBy("message").agg(F.max(F.struct(-F.col("level"), "weight", "original")).alias("best"))
-        .groupBy(F.col("message.message_id").alias("message_id")).agg(F.min("best.original.message_id").alias("reply_to"))
+        .select("message.*", F.col("best.original.message_id").alias("reply_to"))
+        .join(parsed.groupBy("message_id").agg(F.min("sent").alias("sent")), ["message_id", "sent"]).drop("sent")
     )
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["passage"]), "\n\n")
     return parsed.select("message_id", "sent", own.alias("text")).join(links, "message_id", "left")
@@ -74,17 +76,20 @@ def conversations(messages: DataFrame) -> DataFrame:
     Adds to the result of ``link_replies`` the ``conversation_id``, which is the
     id of the message that began it, and ``depth``, the number of messages
     above. The way to the beginning doubles with every step, so that long
-    threads take few steps.
+    threads take few steps, and only messages that have not reached it go on.
     """
     linked = stage(link_replies(messages))
-    above = linked.filter("reply_to is not null").select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth")).distinct()
-    while True:
-        further = above.select(F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        stepped = stage(above.join(further, "top", "left").select(
-            "message_id", F.coalesce("_top", "top").alias("top"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_top").isNotNull().alias("moved")))
-        above = stepped.drop("moved")
-        if stepped.filter("moved").isEmpty():
-            break
+    replies = linked.filter("reply_to is not null").select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth")).distinct()
+    answers = replies.select(F.col("message_id").alias("top"), F.lit(False).alias("first"))
+    step = stage(replies.join(answers, "top", "left").withColumn("first", F.col("first").isNull()))
+    above = step.filter("first")
+    while not (waiting := step.filter("not first")).isEmpty():
+        known = above.unionByName(waiting).select(
+            F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"), "first")
+        step = stage(waiting.drop("first").join(known, "top").select(
+            "message_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_depth")).alias("depth"), "first"))
+        above = above.unionByName(step.filter("first"))
+    above = above.drop("first")
     return (
         linked.join(above, "message_id", "left")
         .select(F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id", "sent", "reply_to", "text")

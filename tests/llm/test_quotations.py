@@ -38,3 +38,9 @@ def test_a_long_thread_and_an_empty_table(spark):
     found = conversations(spark.createDataFrame(mails, SCHEMA)).collect()
     assert [(r.message_id, r.depth, r.conversation_id) for r in found] == [(f"{i:03}", i, "000") for i in range(100)]
     assert conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_ids_cannot_answer_themselves(spark):
+    mails = [("a", 1, "first", 1), ("b", 2, "> first\n\nsecond", 1), ("a", 3, "> second\n\nthird", 1), ("b", 2, "> first\n\nsecond", 1)]
+    found = conversations(spark.createDataFrame(mails, SCHEMA)).collect()
+    assert sorted((r.message_id, r.sent, r.conversation_id, r.depth) for r in found) == [("a", 1, "a", 0), ("a", 3, "a", 0), ("b", 2, "a", 1), ("b", 2, "a", 1)]
