@@ -18,10 +18,6 @@ from ledgerframe.functions.money import blank
 from ledgerframe.sources.scratch import stage
 
 
-# Tree levels expanded between two checks for an empty frontier.
-LEVELS_PER_CHECK = 8
-
-
 def _nodes(account: DataFrame) -> DataFrame:
     return account.select(
         "company",
@@ -57,10 +53,11 @@ def resolve_tree(account: DataFrame) -> DataFrame:
             F.col("own_root_type").alias("root_root_type"),
         )
     )
-    levels = [seeds]
-    frontier = seeds
-    while True:
-        frontier = (
+    # Each level is written once, so that no level repeats the joins of those above it.
+    frontier = stage(seeds)
+    reached = frontier
+    while not frontier.isEmpty():
+        frontier = stage(
             nodes.alias("c")
             .join(
                 frontier.alias("p"),
@@ -76,13 +73,7 @@ def resolve_tree(account: DataFrame) -> DataFrame:
                 F.col("p.root_root_type").alias("root_root_type"),
             )
         )
-        levels.append(frontier)
-        # Levels are built in batches; one emptiness check per batch ends the walk.
-        if len(levels) % LEVELS_PER_CHECK == 0 and frontier.isEmpty():
-            break
-    reached = levels[0]
-    for level in levels[1:]:
-        reached = reached.unionByName(level)
+        reached = reached.unionByName(frontier)
     return (
         nodes.join(reached, ["company", "account"], "left")
         .select(
@@ -236,16 +227,15 @@ def group_company_closure(company: DataFrame) -> DataFrame:
     """
     parents = company.select(F.col("name").alias("ancestor"), F.col("parent_company").alias("up"))
     known = company.select(F.col("name").alias("up"))
-    step0 = company.select(
+    frontier = stage(company.select(
         F.col("name").alias("company"),
         F.col("name").alias("ancestor"),
         F.lit(0).alias("distance"),
         F.array("name").alias("seen"),
-    )
-    levels = [step0]
-    frontier = step0
-    while True:
-        nxt = (
+    ))
+    out = frontier
+    while not frontier.isEmpty():
+        frontier = stage(
             frontier.join(parents, "ancestor")
             .where(~blank("up"))
             .join(known, "up")
@@ -257,11 +247,5 @@ def group_company_closure(company: DataFrame) -> DataFrame:
                 F.concat("seen", F.array("up")).alias("seen"),
             )
         )
-        levels.append(nxt)
-        frontier = nxt
-        if len(levels) % LEVELS_PER_CHECK == 0 and nxt.isEmpty():
-            break
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
+        out = out.unionByName(frontier)
     return out.select("company", "ancestor", F.col("distance").cast("int").alias("distance"))
