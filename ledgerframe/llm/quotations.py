@@ -57,7 +57,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     key = F.xxhash64(F.lower(F.regexp_replace("passage", r"\s+", "")))
     parts = parsed.filter("message_id is not null and sent is not null").select(
         F.struct("sent", "message_id").alias("message"), F.inline("passages")).withColumn("key", key)
-    originals = parts.filter("level = 0").groupBy("key").agg(F.min("message").alias("original"))
+    originals = stage(  # on its own, so that Spark can split a passage that very many messages quote
+        parts.filter("level = 0").groupBy("key").agg(F.min("message").alias("original")))
     quoted = parts.filter("level > 0").groupBy("message", "level", "key").agg(F.sum(F.length("passage")).alias("weight"))
     links = (
         quoted.join(originals, "key").filter("original < message")
