@@ -122,11 +122,13 @@ def pack(pieces: DataFrame, capacity: int, groups: int = GROUPS) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` in that sequence.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` from 1 to
-    ``capacity``; further columns travel along. Repeated rows are packed each
-    on its own. Offsets are gapless from 0; sequence ids are unique, with gaps.
+    ``capacity``; further columns stay and are joined on at the end, so that
+    tokens are moved once at most. Repeated rows are packed each on its own. Offsets are gapless from 0; sequence ids are unique, with gaps.
     """
     spark = pieces.sparkSession
-    pieces = stage(pieces.drop("sequence_id", "offset", "_size", "_rank", "_sequence", "_room", "_room_rank"))
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    whole = stage(pieces.select(*columns, F.monotonically_increasing_id().alias("_row")))
+    pieces = whole.select("_row", "doc_id", "piece", "length")
     counts = _counts(pieces, "length")
     long = {length: n for length, n in counts.items() if length > capacity * SHORT}
     rounded = length_groups(long, groups)
@@ -162,8 +164,5 @@ def pack(pieces: DataFrame, capacity: int, groups: int = GROUPS) -> DataFrame:
         .withColumn("sequence_id", F.coalesce("sequence_id", F.lit(sequences) + F.col("_room_rank"))).drop("_room", "_room_rank")
     )
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "piece").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        long_placed.unionByName(short_placed)
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-        .select(*pieces.columns, "sequence_id", "offset")
-    )
+    placed = long_placed.unionByName(short_placed).select("_row", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    return whole.join(placed, "_row").select(*columns, "sequence_id", "offset")
