@@ -2,9 +2,9 @@
 
 Lines that begin with ``>`` are quoted, the deeper the more of these signs
 there are. Every passage, quoted or not, is hashed without regard to case,
-white space and line breaks; a quoted one leads to the earliest message that
-has it as its own words. The links form reply trees, which become conversations
-in reply order, free of quotes.
+white space and line breaks; a quoted one leads to the latest message before
+the quotation that has it as its own words. The links form reply trees, which
+become conversations in reply order, free of quotes.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ import re
 from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.sources.scratch import stage
 
+SPANS = 64
 MARKS = re.compile(r"(?:[ \t]*>)*")
 INTRODUCTION = re.compile(r"(?i)\b(?:wrote|schrieb|escribió|a écrit)\s*:\s*$")
 
@@ -37,16 +38,39 @@ def passages(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(line for _, line in run)) for (level, filled), run in groupby(kept, lambda x: (x[0], bool(x[1]))) if filled]
 
 
+def with_originals(parts: DataFrame) -> DataFrame:
+    """The quoted rows of ``parts`` whose ``key`` an earlier message has at level 0, with the latest such message as ``original``.
+
+    ``parts`` has ``message`` (which sorts by time), ``level`` and ``key``. The
+    messages are cut into spans of time, and each span starts from the latest
+    message of the spans before, so that no task gets all rows of a common key.
+    """
+    own = F.max(F.when(F.col("level") == 0, F.col("message")))
+    spans = stage(parts.repartitionByRange(SPANS, "message").withColumn("span", F.spark_partition_id()))  # written once, so that the spans hold
+    before = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        spans.groupBy("key", "span").agg(own.alias("latest"))
+        .select("key", "span", F.max("latest").over(before).alias("message"), F.lit(0).alias("level")).filter("message is not null")
+    )
+    # A message's quotations come before its own words, so that it does not answer itself.
+    upto = Window.partitionBy("key", "span").orderBy("message", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        spans.unionByName(carried, allowMissingColumns=True).withColumn("original", own.over(upto))
+        .filter("level > 0 and original is not null").drop("span")
+    )
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Each message's own words and the message it answers.
 
     ``messages`` has ``message_id``, ``sent`` (anything that sorts) and
     ``text``. Returns ``message_id``, ``sent``, ``text`` without quotes and
-    ``reply_to``: among the earlier messages whose own words it quotes, those
-    at the lowest level count, then the one with the most characters quoted,
-    then the latest. It is null where no original is found. Null texts are
-    empty; messages without an id are neither linked nor quoted. Where an id
-    repeats, what was sent first says what it answers.
+    ``reply_to``. Each quoted passage leads to the latest earlier message that
+    has it as its own words. Of these messages, those at the lowest level
+    count, then the one that has the most characters of what is quoted there,
+    then the latest. ``reply_to`` is null where no original is found. Null
+    texts are empty; messages without an id are neither linked nor quoted.
+    Where an id repeats, what was sent first says what it answers.
     """
 
     @F.pandas_udf("array<struct<level:int,passage:string>>")
@@ -56,21 +80,37 @@ def link_replies(messages: DataFrame) -> DataFrame:
     parsed = stage(messages.select("message_id", "sent", parse("text").alias("passages")))
     key = F.xxhash64(F.lower(F.regexp_replace("passage", r"\s+", "")))
     parts = parsed.filter("message_id is not null and sent is not null").select(
-        F.struct("sent", "message_id").alias("message"), F.inline("passages")).withColumn("key", key)
-    originals = stage(  # on its own, so that Spark can split a passage that very many messages quote
-        parts.filter("level = 0").groupBy("key").agg(F.min("message").alias("original")))
-    quoted = parts.filter("level > 0").groupBy("message", "level", "key").agg(F.sum(F.length("passage")).alias("weight"))
+        F.struct("sent", "message_id").alias("message"), F.inline("passages")).select("message", "level", key.alias("key"), F.length("passage").alias("weight"))
     links = (
-        quoted.join(originals, "key").filter("original < message")
-        .groupBy("message", "level", "original").agg(F.sum("weight").alias("weight"))
-        .groupBy("message").agg(F.max(F.struct(-F.col("level"), "weight", "original")).alias("best"))
-        .select("message.*", F.col("best.original.message_id").alias("reply_to"))
+        answered(stage(with_originals(parts)), parts.filter("level = 0"))
+        .select("message.*", F.col("original.message_id").alias("reply_to"))
         .join(parsed.groupBy("message_id").agg(F.min("sent").alias("sent")), ["message_id", "sent"]).drop("sent")
     )
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["passage"]), "\n\n")
     return parsed.select("message_id", "sent", own.alias("text")).join(links, "message_id", "left")
 
 
+def answered(quoted: DataFrame, own: DataFrame) -> DataFrame:
+    """The one ``original`` that each ``message`` of ``quoted`` answers.
+
+    Where the passages of the lowest level lead to several messages, each of
+    these counts with all passages it has, also those that a later one repeats.
+    """
+    found = (
+        quoted.groupBy("message", "level").agg(F.collect_set("original").alias("originals"))
+        .groupBy("message").agg(F.min(F.struct("level", "originals")).alias("lowest")).select("message", "lowest.*")
+    )
+    single = found.filter("size(originals) = 1").select("message", F.col("originals")[0].alias("original"))
+    several = found.filter("size(originals) > 1").select("message", "level", F.explode("originals").alias("original"))
+    chosen = (
+        several.join(quoted.drop("original"), ["message", "level"])
+        .join(own.select(F.col("message").alias("original"), "key").distinct(), ["original", "key"])
+        .groupBy("message", "original").agg(F.sum("weight").alias("weight"))
+        .groupBy("message").agg(F.max(F.struct("weight", "original")).alias("best")).select("message", "best.original")
+    )
+    return single.unionByName(chosen)
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """The messages as conversations, sorted so that every reply follows what it answers.
 

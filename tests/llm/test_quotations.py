@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerframe.llm.quotations import conversations, passages
+from ledgerframe.llm.quotations import conversations, link_replies, passages
 
 SCHEMA = "message_id string, sent long, text string, level int"
 
@@ -44,3 +44,20 @@ def test_repeated_ids_cannot_answer_themselves(spark):
     mails = [("a", 1, "first", 1), ("b", 2, "> first\n\nsecond", 1), ("a", 3, "> second\n\nthird", 1), ("b", 2, "> first\n\nsecond", 1)]
     found = conversations(spark.createDataFrame(mails, SCHEMA)).collect()
     assert sorted((r.message_id, r.sent, r.conversation_id, r.depth) for r in found) == [("a", 1, "a", 0), ("a", 3, "a", 0), ("b", 2, "a", 1), ("b", 2, "a", 1)]
+
+
+def test_threads_that_share_a_message_stay_apart(spark):
+    mails = [
+        ("a1", 1, "Hello all\n\nShall we close the year?", 1), ("a2", 2, "> Shall we close the year?\n\nYes, please.", 1),
+        ("b1", 3, "Hello all\n\nShall we pay the rent?", 1), ("b2", 4, "> Shall we pay the rent?\n\nYes, please.", 1),
+        ("b3", 5, "> Yes, please.\n\nDone.", 1), ("c1", 6, "Hello all\n\nThe office is closed.", 1),
+        ("a3", 7, "> Hello all\n>\n> Shall we close the year?\n\nIt is closed.", 1),
+    ]
+    found = conversations(spark.createDataFrame(mails, SCHEMA)).collect()
+    assert {r.message_id: r.reply_to for r in found} == {"a1": None, "a2": "a1", "b1": None, "b2": "b1", "b3": "b2", "c1": None, "a3": "a1"}
+
+
+def test_the_latest_holder_is_found_across_spans_of_time(spark):
+    mails = [(f"{i:04}", i, "> Thanks\n\nThanks" if i % 3 else "Thanks", 1) for i in range(1000)]
+    found = link_replies(spark.createDataFrame(mails, SCHEMA)).collect()
+    assert all(r.reply_to == (f"{r.sent - 1:04}" if r.sent % 3 else None) for r in found)
