@@ -3,8 +3,9 @@
 Lines that begin with ``>`` are quoted, the deeper the more of these signs
 there are. Every passage, quoted or not, is hashed without regard to case,
 white space and line breaks; a quoted one leads to the latest message before
-the quotation that has it as its own words. The links form reply trees, which
-become conversations in reply order, free of quotes.
+the quotation that has it as its own words. Where there is none, the quotation
+may be trimmed, and its lines and sentences are looked up instead. The links
+form reply trees, which become conversations in reply order, free of quotes.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ import re
 from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.sources.scratch import stage
 
 SPANS = 64
 MARKS = re.compile(r"(?:[ \t]*>)*")
+SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])"
 INTRODUCTION = re.compile(r"(?i)\b(?:wrote|schrieb|escribió|a écrit)\s*:\s*$")
 
 
@@ -38,8 +40,12 @@ def passages(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(line for _, line in run)) for (level, filled), run in groupby(kept, lambda x: (x[0], bool(x[1]))) if filled]
 
 
+def text_key(text: Column) -> Column:
+    return F.xxhash64(F.lower(F.regexp_replace(text, r"\s+", "")))
+
+
 def with_originals(parts: DataFrame) -> DataFrame:
-    """The quoted rows of ``parts`` whose ``key`` an earlier message has at level 0, with the latest such message as ``original``.
+    """The quoted rows of ``parts`` with ``original``, the latest earlier message that has their ``key`` at level 0, or null.
 
     ``parts`` has ``message`` (which sorts by time), ``level`` and ``key``. The
     messages are cut into spans of time, and each span starts from the latest
@@ -56,8 +62,39 @@ def with_originals(parts: DataFrame) -> DataFrame:
     upto = Window.partitionBy("key", "span").orderBy("message", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         spans.unionByName(carried, allowMissingColumns=True).withColumn("original", own.over(upto))
-        .filter("level > 0 and original is not null").drop("span")
+        .filter("level > 0").drop("span")
+    )
+
+
+def pieces(parts: DataFrame) -> DataFrame:
+    """The lines and the sentences of each ``passage``, whose key becomes ``whole``.
+
+    Every character is in one line and in one sentence, so each counts half.
+    """
+    lines = F.split("passage", "\n")
+    sentences = F.split(F.regexp_replace("passage", "\n", " "), SENTENCE_END)
+    return (
+        parts.select("message", "level", F.col("key").alias("whole"), F.col("weight").alias("size"), F.explode(F.concat(lines, sentences)).alias("piece"))
+        .filter("piece != ''").select("message", "level", "whole", "size", text_key(F.col("piece")).alias("key"), (F.length("piece") / 2).alias("weight"))
+    )
+
+
+def trimmed(parts: DataFrame, missing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces of the ``missing`` quotations with their originals, and the pieces that messages have as their own words.
+
+    A quotation counts as trimmed where its known lines or sentences make up
+    half of it; a greeting alone does not tell where the rest is from.
+    """
+    quoted = stage(pieces(parts.join(missing.select("message", "level", "key").distinct(), ["message", "level", "key"], "left_semi")))
+    own = stage(
+        pieces(parts.filter("level = 0")).select("message", "level", "key").distinct()
+        .join(quoted.select("key").distinct(), "key", "left_semi"))
+    known = F.sum("weight").over(Window.partitionBy("message", "level", "whole"))
+    found = (
+        with_originals(quoted.unionByName(own, allowMissingColumns=True)).filter("original is not null")
+        .withColumn("known", known).filter("known * 4 >= size")
     )
+    return stage(found.select("message", "level", "key", "weight", "original")), own.select("message", "key")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -66,7 +103,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``messages`` has ``message_id``, ``sent`` (anything that sorts) and
     ``text``. Returns ``message_id``, ``sent``, ``text`` without quotes and
     ``reply_to``. Each quoted passage leads to the latest earlier message that
-    has it as its own words. Of these messages, those at the lowest level
+    has it as its own words; where none has, each of its lines and sentences
+    does. Of these messages, those at the lowest level
     count, then the one that has the most characters of what is quoted there,
     then the latest. ``reply_to`` is null where no original is found. Null
     texts are empty; messages without an id are neither linked nor quoted.
@@ -78,16 +116,19 @@ def link_replies(messages: DataFrame) -> DataFrame:
         return pd.Series([[{"level": level, "passage": passage} for level, passage in passages(text)] for text in texts], dtype=object)
 
     parsed = stage(messages.select("message_id", "sent", parse("text").alias("passages")))
-    key = F.xxhash64(F.lower(F.regexp_replace("passage", r"\s+", "")))
     parts = parsed.filter("message_id is not null and sent is not null").select(
-        F.struct("sent", "message_id").alias("message"), F.inline("passages")).select("message", "level", key.alias("key"), F.length("passage").alias("weight"))
+        F.struct("sent", "message_id").alias("message"), F.inline("passages")).withColumns({"key": text_key(F.col("passage")), "weight": F.length("passage")})
+    quoted = stage(with_originals(parts.drop("passage")))
+    found, own = quoted.filter("original is not null"), parts.filter("level = 0").select("message", "key")
+    if not (missing := quoted.filter("original is null")).isEmpty():
+        found, own = (whole.unionByName(part) for whole, part in zip((found, own), trimmed(parts, missing)))
     links = (
-        answered(stage(with_originals(parts)), parts.filter("level = 0"))
+        answered(found, own)
         .select("message.*", F.col("original.message_id").alias("reply_to"))
         .join(parsed.groupBy("message_id").agg(F.min("sent").alias("sent")), ["message_id", "sent"]).drop("sent")
     )
-    own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["passage"]), "\n\n")
-    return parsed.select("message_id", "sent", own.alias("text")).join(links, "message_id", "left")
+    words = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["passage"]), "\n\n")
+    return parsed.select("message_id", "sent", words.alias("text")).join(links, "message_id", "left")
 
 
 def answered(quoted: DataFrame, own: DataFrame) -> DataFrame:

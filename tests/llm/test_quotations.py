@@ -61,3 +61,15 @@ def test_the_latest_holder_is_found_across_spans_of_time(spark):
     mails = [(f"{i:04}", i, "> Thanks\n\nThanks" if i % 3 else "Thanks", 1) for i in range(1000)]
     found = link_replies(spark.createDataFrame(mails, SCHEMA)).collect()
     assert all(r.reply_to == (f"{r.sent - 1:04}" if r.sent % 3 else None) for r in found)
+
+
+def test_trimmed_quotations_find_their_original(spark):
+    text = "Hi Bo,\nthe books are closed. The rent for May\nis still open. Who pays it?\nThe bank asks too."
+    mails = [
+        ("a", 1, text, 1), ("other", 2, "Hi Bo,\nlunch today?", 1),
+        ("sentence", 3, "> The rent for May is still open.\n\nI know.", 1),
+        ("lines", 4, "> is still open. Who pays it?\n> The bank asks too.\n\nI do.", 1),
+        ("greeting", 5, "> Hi Bo,\n> this mail is not in the table.\n\nNor is its answer.", 1),
+    ]
+    found = link_replies(spark.createDataFrame(mails, SCHEMA)).collect()
+    assert {r.message_id: r.reply_to for r in found} == {"a": None, "other": None, "sentence": "a", "lines": "a", "greeting": None}
