@@ -108,3 +108,10 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     """One row for each time a document is taken, sorted by the moment at which it is due."""
     columns = [c for c in mixed.columns if c not in ADDED]
     return mixed.select(*columns, F.explode("positions").alias("_due")).orderBy("_due", "doc_id").drop("_due")
+
+
+def take_in_order(docs: DataFrame) -> DataFrame:
+    """Take each document as often as its source's target asks, in training order, with its columns as they are."""
+    spare = [c for c in ADDED if c in docs.columns]
+    ordered = in_training_order(mix(docs.withColumnsRenamed({c: f"_own_{c}" for c in spare})))
+    return ordered.withColumnsRenamed({f"_own_{c}": c for c in spare})

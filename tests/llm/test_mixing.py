@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm.rows import documents, no_documents, prose
-from ledgerframe.llm.mixing import due, in_training_order, mix, source_targets
+from ledgerframe.llm.mixing import due, in_training_order, mix, source_targets, take_in_order
 
 
 def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -64,3 +64,10 @@ def test_the_training_order_repeats_documents_and_keeps_their_columns(spark):
     assert ordered.count() == mixed.agg(F.sum(F.size("positions"))).first()[0]
     assert mixed.count() == docs.count()
     assert mix(no_documents(spark)).count() == 0
+
+
+def test_columns_named_like_those_of_the_mix_stay(spark):
+    docs = documents(spark).withColumn("taken", F.col("doc_id")).withColumn("positions", F.lit("own"))
+    ordered = take_in_order(docs)
+    assert ordered.columns == docs.columns
+    assert all(r.size == r.positions == "own" and r.taken == r.doc_id for r in ordered.collect())
