@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -109,17 +110,22 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int, recall: float = RECAL
     ``vectors`` has a unique ``vec_id`` and ``embedding``, an array of numbers.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine
     in double precision; ties go to the smaller ``vec_id``. Vectors without a
-    direction take no part, nor do those of another length than the first ids'.
+    direction take no part. Vectors of different lengths have no cosine, so each
+    length is searched on its own.
     Equal vectors are compared once, and only the ``k + 1`` smallest ids of
     each can be in a result, so a vector that very many rows share costs no
     more than another.
     """
-    spark = vectors.sparkSession
     rows = vectors.filter(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), queries.alias("asks"))
-    first = rows.orderBy("vec_id").select(F.size("vector")).first()
-    if first is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("vector") == first[0])
+    lengths = sorted(r.length for r in rows.filter("asks").select(F.size("vector").alias("length")).distinct().collect())
+    if not lengths:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, [nearest_of_length(rows.filter(F.size("vector") == length), k, recall) for length in lengths])
+
+
+def nearest_of_length(rows: DataFrame, k: int, recall: float) -> DataFrame:
+    """The search among the rows ``vec_id``, ``vector`` and ``asks``, whose vectors have one length."""
+    spark = rows.sparkSession
     smallest = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     distinct = stage(
         rows.select("vec_id", "vector").withColumn("_n", smallest).filter(F.col("_n") <= k + 1)

@@ -49,3 +49,14 @@ def test_the_tree_finds_at_least_nine_tenths(spark, monkeypatch):
 def test_no_or_one_vector(spark):
     assert nearest(spark.createDataFrame([], SCHEMA), F.lit(True), 5).count() == 0
     assert nearest(spark.createDataFrame([(0, [1.0, 2.0], "x")], SCHEMA), F.lit(True), 5).count() == 0
+
+
+def test_a_truncated_first_vector_leaves_the_others_searched(spark):
+    chance = np.random.default_rng(6)
+    vectors = {i: chance.normal(size=8).astype("f4").astype(float) for i in range(2, 40)}
+    short = {0: np.array([1.0, 2.0, 3.0]), 1: np.array([3.0, 2.0, 1.0])}  # made up: cut off on purpose
+    rows = [(i, v.tolist(), "x") for i, v in (vectors | short).items()]
+    found = nearest(spark.createDataFrame(rows, SCHEMA), F.lit(True), 3).collect()
+    for part in (vectors, short):
+        for query in part:
+            assert [r.vec_id for r in sorted(found) if r.query_id == query] == [i for i, _ in exact(part, query, 3)]
