@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.components import connected_components
@@ -156,26 +156,36 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     )
 
 
+def with_first(prints: DataFrame, rank: Column, distance: int) -> DataFrame:
+    """``prints`` with ``first``, the smallest ``rank`` among the rows linked by steps of up to ``distance`` bits.
+
+    Equal values of ``fingerprint`` are compared once.
+    """
+    distinct = prints.groupBy("fingerprint").agg(F.min(rank).alias("_least"))
+    roots = connected_components(near_links(distinct.select("fingerprint"), distance))
+    grouped = stage(
+        distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+        .select("fingerprint", "_least", F.coalesce("root", "fingerprint").alias("_root")))
+    least = grouped.groupBy("_root").agg(F.min("_least").alias("first"))
+    return prints.join(grouped.join(least, "_root").select("fingerprint", "first"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of up to ``distance`` bits.
 
     ``docs`` needs ``doc_id`` and ``text``. The result has ``doc_id``,
     ``fingerprint`` (long) and ``component_id``, the group's smallest
     ``doc_id``; repeated rows stay, and a group whose ids are all null has a
-    null ``component_id``. Equal fingerprints are compared once.
+    null ``component_id``.
     """
     prints = stage(fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
-    ids = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_least_id"))
-    roots = connected_components(near_links(ids.select("fingerprint"), distance))
-    grouped = stage(
-        ids.join(roots, ids["fingerprint"] == roots["node"], "left")
-        .select("fingerprint", "_least_id", F.coalesce("root", "fingerprint").alias("_root")))
-    least = grouped.groupBy("_root").agg(F.min("_least_id").alias("component_id"))
-    return prints.join(grouped.join(least, "_root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return with_first(prints, F.col("doc_id"), distance).select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group; documents without an id all stay."""
-    copies = near_duplicates(docs, shingle, distance).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each group: that with the smallest ``doc_id``, null last, and of equal ids the first."""
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()))  # written once, so that the row numbers hold
+    prints = stage(fingerprints(numbered.select("_row", "doc_id", "text"), shingle).select("_row", "doc_id", "fingerprint"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    copies = with_first(prints, rank, distance).filter("_row <> first._row").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)

@@ -88,4 +88,11 @@ def test_documents_are_grouped_by_their_smallest_id(spark):
 def test_missing_ids_and_empty_tables(spark):
     assert near_duplicates(no_documents(spark), 4, 4).count() == 0
     docs = documents(spark).withColumn("doc_id", F.lit(None).cast("long"))
-    assert drop_near_duplicates(docs, 4, 4).count() == docs.count()
+    groups = near_duplicates(documents(spark), 4, 4).select("component_id").distinct().count()
+    assert drop_near_duplicates(docs, 4, 4).count() == groups
+
+
+def test_a_clean_text_stays_when_a_near_copy_has_its_id(spark):
+    clean, other = texts()[40], texts()[50]
+    docs = spark.createDataFrame([(1, other), (2, clean), (2, other + " more")], "doc_id long, text string")
+    assert sorted(drop_near_duplicates(docs, 4, 4).collect()) == sorted([(1, other), (2, clean)])
