@@ -183,9 +183,18 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """Keep one row of each group: that with the smallest ``doc_id``, null last, and of equal ids the first."""
-    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()))  # written once, so that the row numbers hold
-    prints = stage(fingerprints(numbered.select("_row", "doc_id", "text"), shingle).select("_row", "doc_id", "fingerprint"))
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    copies = with_first(prints, rank, distance).filter("_row <> first._row").select("_row")
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+    """Keep one row of each group: that with the smallest ``doc_id``, null last, and of equal ids one text.
+
+    Rows are told apart by hashes of id and text, so that no copy of the texts
+    is written. Where the row to keep is repeated whole, one of these stays.
+    """
+    key = {"_id": F.xxhash64("doc_id"), "_text": F.xxhash64("text")}
+    prints = stage(fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", *[c.alias(n) for n, c in key.items()], "fingerprint"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_text")
+    rows = prints.groupBy("doc_id", "_id", "_text", "fingerprint").agg(F.count(F.lit(1)).alias("_rows"))
+    marked = stage(
+        with_first(rows, rank, distance).withColumn("_kept", F.col("_text").eqNullSafe(F.col("first._text")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
+        .filter("not _kept or _rows > 1").select("_id", "_text", "_kept"))
+    keyed = docs.withColumns(key)
+    repeated = keyed.join(marked.filter("_kept"), ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])
+    return keyed.join(marked, ["_id", "_text"], "left_anti").unionByName(repeated).select(*docs.columns)

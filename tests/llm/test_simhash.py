@@ -96,3 +96,8 @@ def test_a_clean_text_stays_when_a_near_copy_has_its_id(spark):
     clean, other = texts()[40], texts()[50]
     docs = spark.createDataFrame([(1, other), (2, clean), (2, other + " more")], "doc_id long, text string")
     assert sorted(drop_near_duplicates(docs, 4, 4).collect()) == sorted([(1, other), (2, clean)])
+
+
+def test_one_of_wholly_repeated_rows_stays(spark):
+    rows = [(1, texts()[40])] * 3 + [(None, texts()[50])] * 3
+    assert sorted(drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect(), key=str) == sorted(set(rows), key=str)
