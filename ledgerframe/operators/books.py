@@ -63,6 +63,13 @@ def journal_books(postings: DataFrame, account: DataFrame) -> DataFrame:
         "company", "book", "entry_no", "posting_date", "voucher_type", "voucher_no", "party", "total", money(tax).alias("tax"), "cash")
 
 
+def party_postings(postings: DataFrame, account: DataFrame, until: dt.date) -> DataFrame:
+    """Postings to receivable and payable accounts, with what each adds to the debt as ``_owed``."""
+    owed = F.when(F.col("account_type") == "Receivable", F.col("debit") - F.col("credit")).otherwise(F.col("credit") - F.col("debit"))
+    return with_account_type(postings, account).where(
+        F.col("account_type").isin("Receivable", "Payable") & (F.col("posting_date") <= F.lit(until))).withColumn("_owed", owed)
+
+
 def party_balance_schedule(postings: DataFrame, account: DataFrame, year_end: dt.date) -> DataFrame:
     """What each party owes or is owed at ``year_end``, by age.
 
@@ -70,15 +77,12 @@ def party_balance_schedule(postings: DataFrame, account: DataFrame, year_end: dt
     column are due before those in a younger one, so settling whole columns in
     turn gives the same open amounts as settling one invoice after another.
     """
-    owed = F.when(F.col("account_type") == "Receivable", F.col("debit") - F.col("credit")).otherwise(F.col("credit") - F.col("debit"))
     late = F.datediff(F.lit(year_end), F.coalesce("due_date", "posting_date"))
     limits = [limit for limit in AGES.values() if limit is not None]
     age = F.lit(len(limits))
     for place, limit in reversed(list(enumerate(limits))):
         age = F.when(late <= limit, place).otherwise(age)
-    rows = with_account_type(postings, account).where(
-        F.col("account_type").isin("Receivable", "Payable") & (F.col("posting_date") <= F.lit(year_end)))
-    sums = rows.select("company", "account", "party", "account_type", owed.alias("_owed"), age.alias("_age")).groupBy(
+    sums = party_postings(postings, account, year_end).select("company", "account", "party", "account_type", "_owed", age.alias("_age")).groupBy(
         "company", "account", "party", "account_type").agg(
         money_sum("_owed").alias("balance"), money_sum(F.when(F.col("_owed") < 0, -F.col("_owed")).otherwise(0)).alias("_paid"),
         *[money_sum(F.when((F.col("_owed") > 0) & (F.col("_age") == i), F.col("_owed")).otherwise(0)).alias(f"_{name}") for i, name in enumerate(AGES)])

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import money, money_sum, sub, zero
-from ledgerframe.operators import annual, books
+from ledgerframe.operators import annual, books, paper_book, sales
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
 from ledgerframe.operators.ledger import live_postings
 from ledgerframe.operators.postings import chart_match, statement_postings
+from ledgerframe.operators.series import voucher_series_gaps as series_gaps
+from ledgerframe.operators.settlement import open_item_settlement as settle
 from ledgerframe.plans import statements as ST
 from ledgerframe.plans.jobs import STANDARD
 from ledgerframe.sources.export import write_statement
@@ -27,7 +29,7 @@ from ledgerframe.sources.tables import Tables
 YEAR_END = dt.date(2024, 12, 31)
 
 
-def _postings(tables: Tables) -> DataFrame:
+def chart_postings(tables: Tables) -> DataFrame:
     """Live postings of the chart in each company's default book, with their ``root_type``."""
     return chart_match(statement_postings(tables.gl_entry, tables.company), ST.resolve_chart(tables)[1])
 
@@ -37,32 +39,55 @@ def _until_year_end(postings: DataFrame) -> DataFrame:
 
 
 def general_ledger_book(spark: SparkSession, base: str) -> DataFrame:
-    return books.general_ledger_book(_postings(Tables.read(spark, base)))
+    return books.general_ledger_book(chart_postings(Tables.read(spark, base)))
 
 
 def journal_books(spark: SparkSession, base: str) -> DataFrame:
     tables = Tables.read(spark, base)
-    return books.journal_books(_postings(tables), tables.account)
+    return books.journal_books(chart_postings(tables), tables.account)
 
 
 def party_balance_schedule(spark: SparkSession, base: str) -> DataFrame:
     tables = Tables.read(spark, base)
-    return books.party_balance_schedule(_postings(tables), tables.account, YEAR_END)
+    return books.party_balance_schedule(chart_postings(tables), tables.account, YEAR_END)
+
+
+def open_item_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Statement of account of every party: which payment settled which invoice, and what is open."""
+    tables = Tables.read(spark, base)
+    return settle(chart_postings(tables), tables.account, YEAR_END).select("company", "account", "party", "item", "settlement", "amount")
+
+
+def voucher_series_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Missing and repeated voucher numbers, which an examiner of the books asks to have explained."""
+    return series_gaps(Tables.read(spark, base).gl_entry)
+
+
+def gross_sales_declaration(spark: SparkSession, base: str) -> DataFrame:
+    """Gross sales by branch, quarter and customer with all subtotals, for the renewal of business permits."""
+    return sales.gross_sales_declaration(chart_postings(Tables.read(spark, base)))
+
+
+def paper_book_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write every company's general ledger book in numbered pages and list them."""
+    out = out or output_folder(spark, "paper_book_pages")
+    paper_book.write_book(paper_book.book_pages(general_ledger_book(spark, base)), out)
+    return paper_book.read_book(spark, out).drop("entries")
 
 
 def income_statement(spark: SparkSession, base: str) -> DataFrame:
     prep = ST.prepare(Tables.read(spark, base), STANDARD)
-    return annual.income_statement(_postings(prep.tables), prep.hierarchy, prep.tables.account, prep.periods)
+    return annual.income_statement(chart_postings(prep.tables), prep.hierarchy, prep.tables.account, prep.periods)
 
 
 def cash_flow_statement(spark: SparkSession, base: str) -> DataFrame:
     tables = Tables.read(spark, base)
-    return annual.cash_flow_statement(_until_year_end(_postings(tables)), tables.account, ST.periods_of(tables, STANDARD))
+    return annual.cash_flow_statement(_until_year_end(chart_postings(tables)), tables.account, ST.periods_of(tables, STANDARD))
 
 
 def changes_in_equity(spark: SparkSession, base: str) -> DataFrame:
     tables = Tables.read(spark, base)
-    return annual.changes_in_equity(_until_year_end(_postings(tables)), ST.periods_of(tables, STANDARD))
+    return annual.changes_in_equity(_until_year_end(chart_postings(tables)), ST.periods_of(tables, STANDARD))
 
 
 def schedule_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -19,37 +19,31 @@ def _own_folder(application: str) -> str:
     return tempfile.mkdtemp(prefix=f"ledgerframe-{application}-")
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The session's shared folder, or None on a cluster that names none."""
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder; an error on a cluster that names none."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
     context = spark.sparkContext
     if context.master.startswith("local") and not context.master.startswith("local-cluster"):
         return _own_folder(context.applicationId)
-    return None
+    raise ValueError("name a folder that every machine reaches in spark.checkpoint.dir: this job writes files there")
 
 
 def output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for the output of one run of ``job``."""
-    folder = shared_folder(spark)
-    if folder is None:
-        raise ValueError(f"{job} writes files: name a shared folder in spark.checkpoint.dir, or pass a destination")
-    return f"{folder}/ledgerframe/{job}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/ledgerframe/{job}/{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return a scan of it.
 
     Later plans start from a flat scan whose size Spark knows, and the rows
-    outlive the executors that made them. The files go when the application
-    ends. Without a shared folder the plan stays lazy.
+    outlive the executors that made them, with the numbers they were given. The
+    files go when the application ends.
     """
     spark = df.sparkSession
-    folder = shared_folder(spark)
-    if folder is None:
-        return df
-    path = f"{folder}/ledgerframe/staged/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/ledgerframe/staged/{uuid.uuid4().hex}"
     df.write.parquet(path)
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)

@@ -78,7 +78,8 @@ def merge_batch(batch: DataFrame, state_path: str, epoch: int | None = None) ->
     return touched
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Handle what has arrived, batch by batch, then stop; a later run goes on from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -95,7 +96,7 @@ def stream_upsert(stream: DataFrame, state_path: str, checkpoint: str) -> Stream
     def handle(batch: DataFrame, epoch: int) -> None:
         merge_batch(batch, state_path, epoch)
 
-    return _run(stream, handle, checkpoint)
+    return run_batches(stream, handle, checkpoint)
 
 
 def _sums(rows: DataFrame, *keys: str, postings) -> DataFrame:
@@ -118,7 +119,7 @@ def stream_balances(stream: DataFrame, state_path: str, balances_path: str, chec
         empty = changed.select("bucket").distinct().withColumn("postings", F.lit(0).cast("long"))
         write_generation(sums.unionByName(empty, allowMissingColumns=True), balances_path, epoch)
 
-    return _run(stream, handle, checkpoint)
+    return run_batches(stream, handle, checkpoint)
 
 
 def read_balances(spark: SparkSession, path: str) -> DataFrame:
@@ -140,7 +141,7 @@ def stream_validate(
         for rows, path in ((checked.where(accepted), accepted_path), (checked.where(rejected), quarantine_path)):
             rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
-    return _run(stream, handle, checkpoint)
+    return run_batches(stream, handle, checkpoint)
 
 
 def read_validation(spark: SparkSession, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -182,7 +183,7 @@ def stream_statements(
             .parquet(statements_path)
         )
 
-    return _run(stream, handle, checkpoint)
+    return run_batches(stream, handle, checkpoint)
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:

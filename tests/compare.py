@@ -8,7 +8,9 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("gl_entry", "account", "company", "cost_center", "fiscal_year", "currency_exchange", "prepared_report")
+TABLES = (
+    "gl_entry", "account", "company", "cost_center", "fiscal_year", "currency_exchange", "prepared_report",
+    "events", "documents", "benchmark", "lineitem", "part")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
