@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import exact_dedup, language, mixing, nearest, packing, personal_data, sharding, simhash, tokens, warc
+from ledgerframe.llm import alignment, exact_dedup, language, mixing, nearest, packing, personal_data, sharding, simhash, tokens, warc
 from ledgerframe.sources.scratch import output_folder
 
 SEQUENCE_TOKENS = 2048
@@ -19,15 +19,16 @@ SHARDS = 40
 SHINGLE_WORDS, MOST_BITS = 4, 4
 NEIGHBOURS = 5
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer's path in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer's path in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +91,11 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and group of near-duplicates."""
     grouped = simhash.near_duplicates(table(spark, folder, "documents"), SHINGLE_WORDS, MOST_BITS)
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual these overlaps are."""
+    aligned = alignment.align(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
