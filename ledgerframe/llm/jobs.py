@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import alignment, exact_dedup, language, mixing, nearest, packing, personal_data, sharding, simhash, tokens, warc
+from ledgerframe.llm import alignment, collocations, exact_dedup, language, mixing, nearest, packing, personal_data, sharding, simhash, tokens, warc
 from ledgerframe.sources.scratch import output_folder
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 40
 SHINGLE_WORDS, MOST_BITS = 4, 4
 NEIGHBOURS = 5
+PHRASES = 2000
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -99,3 +100,8 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return alignment.score_links(aligned.withColumn("groups_sha256", digest)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.best_collocations(collocations.collocations(table(spark, folder, "documents")), PHRASES)
