@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import alignment, collocations, exact_dedup, language, mixing, nearest, packing, personal_data, sharding, simhash, tokens, warc
+from ledgerframe.llm import alignment, collocations, exact_dedup, language, mixing, nearest, packing, personal_data, sharding, simhash, tokens, toxicity, warc
 from ledgerframe.sources.scratch import output_folder
 
 SEQUENCE_TOKENS = 2048
@@ -19,6 +19,7 @@ SHARDS = 40
 SHINGLE_WORDS, MOST_BITS = 4, 4
 NEIGHBOURS = 5
 PHRASES = 2000
+HELD_OUT = 5  # one label of so many is kept from training
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -105,3 +106,11 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
 def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words most belong together."""
     return collocations.best_collocations(collocations.collocations(table(spark, folder, "documents")), PHRASES)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
+    model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
