@@ -9,7 +9,6 @@ first side is a byte-level tokenizer, the second a sentence-piece model.
 from __future__ import annotations
 
 import json
-import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,13 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from ledgerframe.sources.scratch import stage
 
 BATCH_BYTES = 1 << 20
 KNOWN_WORDS = 300_000
 BROADCAST_PAIRS = 2_000_000  # about 100 MB in each executor
+# How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 MARKS = [",", "|", ";", ""]  # after an id: more of its side, the other side, the next group, the end
 ALIGNED = "doc_id string, n_a long, n_b long, n_groups long, n_links long, groups string, a array<int>, b array<int>, times array<int>"
@@ -64,17 +65,17 @@ class Side(dict):
 
 
 class ByteSide(Side):
+    """A byte-level tokenizer whose ids follow the order of its merges, so that they serve as ranks."""
+
     def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        byte, vocabulary = _byte_level(), json.loads(tokenizer)["model"]["vocab"]
-        pieces = [b""] * (max(vocabulary.values()) + 1)
-        for piece, i in vocabulary.items():
-            pieces[i] = bytes(byte[c] for c in piece)
-        super().__init__(pieces)
+        stored, byte = json.loads(tokenizer), _byte_level()
+        special = {token["id"] for token in stored["added_tokens"]}  # in a text, their strings are plain text
+        vocabulary = {i: bytes(byte[c] for c in piece) for piece, i in stored["model"]["vocab"].items() if i not in special}
+        self.encoding = Encoding("byte side", pat_str=SPLIT, mergeable_ranks={piece: i for i, piece in vocabulary.items()}, special_tokens={})
+        super().__init__([vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)])
 
     def encode(self, word: str) -> list[int]:
-        return self.tokenizer.encode(f" {word}", add_special_tokens=False).ids
+        return self.encoding.encode_ordinary(f" {word}")
 
 
 class PieceSide(Side):
@@ -158,7 +159,6 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
         files = context.broadcast((tokenizer.read(), model.read()))
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         a_side, b_side = _sides(*files.value)
         for frame in frames:
             rows, encoded, size = [], [], 0
