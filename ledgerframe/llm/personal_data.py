@@ -30,7 +30,7 @@ CERTAIN = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 POSSIBLE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]++)++",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
 }
 # A character that every match has, to pass over texts without one.
@@ -161,8 +161,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``certain`` and ``spans`` are arrays of ``start``, ``kind`` (place in
     ``KINDS``) and ``end``, in characters from 0, end exclusive, sorted by start
     and kind. ``certain`` has the matches that meet their kind's rule; ``spans``
-    also those that the classifier finds at least ``LEAST`` likely and that
-    overlap no certain one. Null and empty texts have none. Repeated rows are
+    also matches of a possible pattern that the classifier finds at least
+    ``LEAST`` likely and that overlap no certain one. A match that fails its
+    kind's rule is never added. Null and empty texts have none. Repeated rows are
     searched each on its own.
     """
     text = F.coalesce("text", F.lit(""))
@@ -184,7 +185,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     covered = F.coalesce(F.max(sure_end).over(by_start.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"), F.lit(False))
     reaches = F.coalesce(F.min(sure_start).over(by_start.rowsBetween(1, Window.unboundedFollowing)) < F.col("end"), F.lit(False))
     chosen = (
-        spans.withColumn("added", ~F.col("certain") & (_classifier(spans) >= LEAST) & ~covered & ~reaches)
+        spans.withColumn("added", (F.col("possible") == 1) & (_classifier(spans) >= LEAST) & ~covered & ~reaches)
         .filter("certain or added").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "certain"))).alias("all"))
     )
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))

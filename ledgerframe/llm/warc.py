@@ -9,6 +9,7 @@ every Zstandard reader passes over.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -28,24 +29,25 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def train(samples: list[bytes]) -> bytes:
-    """A dictionary for records like ``samples``; too few of them serve as they are."""
+    """A dictionary for records like ``samples``, or none if they are too few."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[:DICTIONARY_BYTES]
+        return b""
 
 
 def record_id(page_id: str) -> str:
     return f"<urn:page:{page_id}>"
 
 
-def record(page_id: str, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
+def record(page_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One WARC record: a response, or a revisit that has the response's head but not its body."""
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     body = head if refers_to else head + payload
     fields = {
         "WARC-Type": "revisit" if refers_to else "response",
         "WARC-Record-ID": record_id(page_id),
+        "WARC-Date": date,
         "WARC-Target-URI": "".join((url or "about:blank").split()),
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
         "Content-Type": "application/http; msgtype=response",
@@ -102,14 +104,17 @@ def with_originals(pages: DataFrame) -> DataFrame:
     return rows.repartition(files, "page_id", "_digest").join(revisits, ["page_id", "_digest"], "left").drop("_digest")
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
+def write_archive(pages: DataFrame, folder: str, captured: dt.datetime | None = None) -> None:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to new files in ``folder``.
 
-    The dictionary is trained on up to ``SAMPLE_ROWS`` pages of up to
-    ``SAMPLE_BYTES`` characters. Files hold about ``FILE_BYTES`` of payload.
+    All records carry the time ``captured`` in UTC, by default the time of the
+    call. The dictionary is trained on about ``SAMPLE_ROWS`` pages of up to
+    ``SAMPLE_BYTES`` characters; an archive too small for one has none. Files hold about ``FILE_BYTES`` of payload.
     """
-    sample = pages.filter(F.length("html").between(1, SAMPLE_BYTES)).orderBy(F.xxhash64("page_id", "html")).limit(SAMPLE_ROWS)
-    dictionary = train([record(str(r.page_id), r.url, r.html.encode(), None) for r in sample.select("page_id", "url", "html").collect()])
+    date = (captured or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    share = SAMPLE_ROWS / max(SAMPLE_ROWS, pages.count())
+    sample = pages.filter(F.length("html").between(1, SAMPLE_BYTES) & (F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < int(share * (1 << 40))))
+    dictionary = train([record(str(r.page_id), r.url, r.html.encode(), None, date) for r in sample.select("page_id", "url", "html").collect()])
     packed = pages.sparkSession.sparkContext.broadcast(dictionary)
 
     def compress(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,8 +122,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         writer, first = zstandard.ZstdCompressor(**known), True
         for part in parts:
             rows = zip(part["page_id"], part["url"], part["payload"], part["refers_to"])
-            out = [writer.compress(record(*row)) for row in rows]
-            if first and out:
+            out = [writer.compress(record(*row, date)) for row in rows]
+            if first and out and packed.value:
                 out.insert(0, DICTIONARY_MAGIC + len(packed.value).to_bytes(4, "little") + packed.value)
                 first = False
             yield pd.DataFrame({"frame": out})

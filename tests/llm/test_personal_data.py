@@ -67,6 +67,16 @@ def test_the_classifier_adds_spans_that_the_labelers_agree_on(spark):
     assert not any(added[i] for i in range(200, 500))
 
 
+def test_matches_that_fail_their_rule_are_never_added(spark):
+    wrong = [f"my card {n} on host 10.0.{300 + n % 600}.7" for n in range(4_000_000_000_000_000, 4_000_000_000_000_300) if not luhn(str(n))]
+    right = [f"my card {n} on host 10.0.{n % 200}.7, mail ann [at] example.com" for n in range(4_000_000_000_000_000, 4_000_000_000_003_000) if luhn(str(n))]
+    docs = spark.createDataFrame(list(enumerate(wrong + right)), "doc_id long, text string")
+    found = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    assert not any(found[i].spans for i in range(len(wrong)))
+    assert all(len(found[len(wrong) + i].certain) == 2 for i in range(len(right)))
+    assert sum(len(found[len(wrong) + i].spans) == 3 for i in range(len(right))) >= 0.9 * len(right)
+
+
 def test_odd_tables(spark):
     assert find_personal_data(no_documents(spark)).count() == 0
     docs = documents(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import io
 
@@ -42,6 +43,25 @@ def test_a_plain_zstandard_reader_opens_the_file(spark, tmp_path):
     assert parse(b"WARC/1.1\r\n" + records[0])[2].startswith(b"<p>page number")
 
 
+def test_every_record_has_the_fields_that_the_standard_demands(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"https://example.org/{i}", "<p>the same</p>" * 20, 1) for i in range(4)], SCHEMA).coalesce(1)
+    write_archive(pages, f"{tmp_path}/archive", dt.datetime(2024, 5, 6, 7, 8, 9))
+    (path,) = (tmp_path / "archive").glob("part-*")
+    data = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(path.read_bytes()), read_across_frames=True).read()  # too small for a dictionary
+    ids, types = set(), []
+    while data:  # read with nothing but the standard's rules: version, named fields, a block of the stated length, two line ends
+        head, _, rest = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and fields["WARC-Date"] == "2024-05-06T07:08:09Z"
+        ids.add(fields["WARC-Record-ID"])
+        types.append(fields["WARC-Type"])
+        length = int(fields["Content-Length"])
+        assert rest[length:length + 4] == b"\r\n\r\n"
+        data = rest[length + 4:]
+    assert len(ids) == 4 and sorted(types) == ["response", "revisit", "revisit", "revisit"]
+
+
 def test_no_pages_and_pages_without_an_id(spark, tmp_path):
     write_archive(spark.createDataFrame([], SCHEMA), f"{tmp_path}/none")
     assert read_archive(spark, f"{tmp_path}/none").count() == 0
