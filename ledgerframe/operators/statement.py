@@ -42,8 +42,12 @@ _DERIVED_KIND = {"unclosed": 0, "provisional": 1, "total_credit": 2}
 
 @dataclass(frozen=True)
 class Statement:
-    """A statement of many companies and its shared figures, all lazy."""
+    """A statement of many companies and its shared figures, all lazy.
 
+    ``wide`` holds the lines with one row each and an array of their ``amounts``.
+    """
+
+    wide: DataFrame
     lines: DataFrame
     totals: DataFrame
     provisional: DataFrame
@@ -199,8 +203,8 @@ def build_statement(
                  F.lit(None), F.array_repeat(money(F.col("unclosed")), n))
         )
     order = Window.partitionBy("company").orderBy("_section", "_kind", "_position")
-    numbered = wide.withColumn("row_no", F.row_number().over(order).cast("int"))
-    lines = B.explode_periods(numbered.select(*LINE_COLUMNS[:-2], "amounts"), periods).select(*LINE_COLUMNS, "period_idx")
+    numbered = wide.withColumn("row_no", F.row_number().over(order).cast("int")).select(*LINE_COLUMNS[:-2], "amounts")
+    lines = B.explode_periods(numbered, periods).select(*LINE_COLUMNS, "period_idx")
     totals_long = B.explode_periods(totals, periods, out="total")
     provisional = B.explode_periods(
         derived.select("company", F.col("name").alias("account_name"), "provisional",
@@ -213,7 +217,7 @@ def build_statement(
         .withColumnRenamed("credit", "amounts"),
         periods,
     )
-    return Statement(lines, totals_long, provisional, total_credit, rollup, own, periods)
+    return Statement(numbered, lines, totals_long, provisional, total_credit, rollup, own, periods)
 
 
 def openings(sums: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import text_search
+from ledgerframe.operators import projection, text_search, unusual
 from ledgerframe.plans.filing import chart_postings
 from ledgerframe.sources.scratch import output_folder, stage
 from ledgerframe.sources.tables import Tables
 from ledgerframe.streaming import registers
 
+PROJECTED_YEAR = 2025
 SEARCHES = ["cash advance", "audit finding", "según revisión"]
 
 
@@ -34,3 +35,13 @@ def ledger_text_search(spark: SparkSession, base: str, out: str | None = None) -
     searches = spark.createDataFrame([(s,) for s in SEARCHES], "search string").union(
         spark.read.parquet(f"{base}/benchmark.parquet").select("text"))
     return text_search.search(spark, out, searches)
+
+
+def unusual_vouchers(spark: SparkSession, base: str) -> DataFrame:
+    """Every company's vouchers, those with the most unusual combination of accounts first in rank."""
+    return unusual.unusual_vouchers(chart_postings(Tables.read(spark, base)))
+
+
+def profit_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Expected monthly profit of every company for the coming year, with the forecast's test on the last one."""
+    return projection.profit_projection(stage(projection.monthly_profit(chart_postings(Tables.read(spark, base)))), PROJECTED_YEAR)

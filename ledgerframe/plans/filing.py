@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import money, money_sum, sub, zero
-from ledgerframe.operators import annual, books, paper_book, sales
+from ledgerframe.operators import annual, books, closing, paper_book, restatement, sales
 from ledgerframe.operators import presentation as P
 from ledgerframe.operators import statement as S
 from ledgerframe.operators.ledger import live_postings
@@ -27,6 +27,8 @@ from ledgerframe.sources.scratch import output_folder, stage
 from ledgerframe.sources.tables import Tables
 
 YEAR_END = dt.date(2024, 12, 31)
+# Last year's balance sheet is drawn up in January.
+LAST_YEAR_END, DRAWN_UP_BEFORE = dt.date(2023, 12, 31), dt.date(2024, 2, 1)
 
 
 def chart_postings(tables: Tables) -> DataFrame:
@@ -75,6 +77,29 @@ def paper_book_pages(spark: SparkSession, base: str, out: str | None = None) ->
     return paper_book.read_book(spark, out).drop("entries")
 
 
+def restated_comparatives(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Last year's balance sheet as drawn up and as known today; the postings behind each difference are written beside it."""
+    tables = Tables.read(spark, base)
+    hierarchy = ST.resolve_chart(tables)[1]
+    states = stage(restatement.posting_states(tables.gl_entry, tables.company, LAST_YEAR_END, DRAWN_UP_BEFORE))
+    chart_match(restatement.differences(states), hierarchy).write.parquet(f"{out or output_folder(spark, 'restated_comparatives')}/differences")
+    return restatement.restated_comparatives(states, hierarchy, tables.account, LAST_YEAR_END)
+
+
+def year_end_closing(spark: SparkSession, base: str) -> DataFrame:
+    """Closing entries of every year that has ended, so that statements stop reporting unclosed years."""
+    tables = Tables.read(spark, base)
+    hierarchy = ST.resolve_chart(tables)[1]
+    postings = chart_match(statement_postings(tables.gl_entry, tables.company), hierarchy)
+    return closing.closing_entries(postings, hierarchy, tables.account, tables.fiscal_year, YEAR_END)
+
+
+def quarterly_vat_return(spark: SparkSession, base: str) -> DataFrame:
+    """Value-added tax of every company and quarter, with excess input tax carried forward."""
+    tables = Tables.read(spark, base)
+    return closing.vat_returns(chart_postings(tables), tables.account, YEAR_END)
+
+
 def income_statement(spark: SparkSession, base: str) -> DataFrame:
     prep = ST.prepare(Tables.read(spark, base), STANDARD)
     return annual.income_statement(chart_postings(prep.tables), prep.hierarchy, prep.tables.account, prep.periods)
