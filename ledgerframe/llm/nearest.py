@@ -24,6 +24,7 @@ SAMPLE = 20_000
 BRANCHES = 8
 LEAF_ROWS = 1_000
 RECALL = 0.97
+COMPARED_AT_ONCE = 1_000
 TRIALS = 300
 ROUNDS = 10
 
@@ -132,7 +133,10 @@ def nearest_of_length(rows: DataFrame, k: int, recall: float) -> DataFrame:
         .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
 
     count = distinct.count()
-    picked = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").collect()
+    # A share of the hashes needs no sort, and tasks send only what is used.
+    chance = F.xxhash64("vector")
+    share = F.pmod(chance, F.lit(1 << 30)) < F.lit((SAMPLE << 30) // max(count, 1))
+    picked = sorted(distinct.filter(share).select(chance.alias("chance"), "vector").collect())
     sample = unit(np.array([r.vector for r in picked]))
     leaves: list[int] = []
     tree = grow(sample, LEAF_ROWS * len(sample) / count, leaves, np.random.default_rng(0))
@@ -162,10 +166,11 @@ def nearest_of_length(rows: DataFrame, k: int, recall: float) -> DataFrame:
 
     def compare(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(asked) and len(there):
-            scores = unit(np.stack(asked["vector"])) @ unit(np.stack(there["vector"])).T
-            smallest_id = there["ids"].str[0].to_numpy()
-            for query, score in zip(asked["query"], scores):
+        if len(there):
+            block, smallest_id = unit(np.stack(there["vector"])).T, there["ids"].str[0].to_numpy()
+        for start in range(0, len(asked) if len(there) else 0, COMPARED_AT_ONCE):
+            some = asked.iloc[start:start + COMPARED_AT_ONCE]
+            for query, score in zip(some["query"], unit(np.stack(some["vector"])) @ block):
                 enough = np.partition(score, -(k + 1))[-(k + 1)] if len(score) > k + 1 else -np.inf
                 near = np.flatnonzero(score >= enough)
                 near = near[np.lexsort((smallest_id[near], -score[near]))][:k + 1]

@@ -60,3 +60,13 @@ def test_a_truncated_first_vector_leaves_the_others_searched(spark):
     for part in (vectors, short):
         for query in part:
             assert [r.vec_id for r in sorted(found) if r.query_id == query] == [i for i, _ in exact(part, query, 3)]
+
+
+def test_a_full_leaf_is_searched_in_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(module, "COMPARED_AT_ONCE", 7)
+    chance = np.random.default_rng(7)
+    vectors = {i: chance.normal(size=8).astype("f4").astype(float) for i in range(300)}
+    found = nearest(spark.createDataFrame([(i, v.tolist(), "x") for i, v in vectors.items()], SCHEMA), F.lit(True), 3).collect()
+    assert len(found) == 900
+    for query in vectors:
+        assert [r.vec_id for r in sorted(found) if r.query_id == query] == [i for i, _ in exact(vectors, query, 3)]
