@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ def _byte_level() -> dict[str, int]:
 
 
 class Side(dict):
-    """Token ids of words after a space, worked out when first asked for; None where their bytes are not the word's.
+    """Token ids of words after a space; None where their bytes are not the word's.
 
     No token of either side goes on from one word over a single space into the
     next, so a text's tokens are those of its words. To bound its memory, the
@@ -52,16 +53,24 @@ class Side(dict):
         self.pieces = pieces
         self.sizes = np.array([len(p) for p in pieces], np.int64)
 
-    def encode(self, word: str) -> list[int]:
+    def encode(self, words: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= KNOWN_WORDS:
+    def learn(self, words: set[str]) -> None:
+        """Have all ``words`` in the table; the new ones are encoded together, which is faster than one by one."""
+        new = [word for word in words if word not in self]
+        if len(self) + len(new) > KNOWN_WORDS:
             self.clear()
-        ids = self.encode(word)
-        same = b"".join(self.pieces[i] for i in ids) == b" " + word.encode()
-        self[word] = np.array(ids, "<i4").tobytes() if same else None
-        return self[word]
+            new = list(words)
+        encoded = self.encode(new)
+        ids = np.fromiter(chain.from_iterable(encoded), "<i4")
+        ends = np.cumsum([len(e) for e in encoded], dtype=np.int64)
+        byte_ends = np.r_[0, np.cumsum(self.sizes[ids])][ends].tolist()
+        packed, found = ids.tobytes(), b"".join([self.pieces[i] for i in ids.tolist()])
+        start = byte_start = 0
+        for word, end, byte_end in zip(new, (4 * ends).tolist(), byte_ends):
+            self[word] = packed[start:end] if found[byte_start:byte_end] == b" " + word.encode() else None
+            start, byte_start = end, byte_end
 
 
 class ByteSide(Side):
@@ -74,8 +83,8 @@ class ByteSide(Side):
         self.encoding = Encoding("byte side", pat_str=SPLIT, mergeable_ranks={piece: i for i, piece in vocabulary.items()}, special_tokens={})
         super().__init__([vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)])
 
-    def encode(self, word: str) -> list[int]:
-        return self.encoding.encode_ordinary(f" {word}")
+    def encode(self, words: list[str]) -> list[list[int]]:
+        return [self.encoding.encode_ordinary(f" {word}") for word in words]
 
 
 class PieceSide(Side):
@@ -84,8 +93,8 @@ class PieceSide(Side):
         pieces = self.model.id_to_piece(list(range(self.model.vocab_size())))
         super().__init__([bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces])
 
-    def encode(self, word: str) -> list[int]:
-        return self.model.encode(word)
+    def encode(self, words: list[str]) -> list[list[int]]:
+        return self.model.encode(words, num_threads=1)
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +106,7 @@ def _tokens(side: Side, encoded: list[bytes]) -> pd.DataFrame:
     """All tokens of a batch, one document after another along one line of bytes."""
     ids = np.frombuffer(b"".join(encoded), "<i4")
     ends = np.cumsum(side.sizes[ids])
-    return pd.DataFrame({"start": ends - side.sizes[ids], "end": ends, "id": ids, "token": np.arange(len(ids)),
+    return pd.DataFrame({"start": ends - side.sizes[ids], "end": ends, "id": ids,
                          "doc": np.repeat(np.arange(len(encoded)), [len(e) // 4 for e in encoded])})
 
 
@@ -108,14 +117,14 @@ def _written_ids(ids: int) -> list[str]:
 
 def _group_texts(a: pd.DataFrame, b: pd.DataFrame, common: np.ndarray, docs: int, written: list[str]) -> list[str]:
     """Each document's groups as ``a1,a2|b1;a3|b2,b3``."""
-    tokens = pd.concat([a.assign(side=0), b.assign(side=1)])
-    group = np.searchsorted(common, tokens["end"].to_numpy())
-    order = np.lexsort((tokens["token"].to_numpy(), tokens["side"].to_numpy(), group))
-    group, side, doc = group[order], tokens["side"].to_numpy()[order], tokens["doc"].to_numpy()[order]
-    last = np.r_[(group[1:] != group[:-1]) | (side[1:] != side[:-1]), True]
+    group_and_side = np.concatenate([2 * np.searchsorted(common, a["end"].to_numpy()), 2 * np.searchsorted(common, b["end"].to_numpy()) + 1])
+    order = np.argsort(group_and_side, kind="stable")
+    group_and_side = group_and_side[order]
+    ids, doc = (np.concatenate([a[c].to_numpy(), b[c].to_numpy()])[order] for c in ("id", "doc"))
+    last = np.r_[group_and_side[1:] != group_and_side[:-1], True]
     closing = np.r_[doc[1:] != doc[:-1], True]
-    mark = np.where(closing, 3, np.where(last, side + 1, 0))
-    parts = [written[i] for i in (tokens["id"].to_numpy()[order] * len(MARKS) + mark).tolist()]
+    mark = np.where(closing, 3, np.where(last, group_and_side % 2 + 1, 0))
+    parts = [written[i] for i in (ids * len(MARKS) + mark).tolist()]
     starts = np.searchsorted(doc, np.arange(docs + 1)).tolist()
     return ["".join(parts[start:stop]) for start, stop in zip(starts, starts[1:])]
 
@@ -146,6 +155,27 @@ def align_batch(encoded_a: list[bytes], encoded_b: list[bytes], a_side: Side, b_
         "times": np.split(times.astype(np.int32), cuts)})
 
 
+def align_texts(doc_ids: pd.Series, texts: pd.Series, a_side: Side, b_side: Side) -> pd.DataFrame:
+    """Encode a batch of texts on both sides and align those that both give back; the others have no tokens."""
+    words = [BETWEEN_WORDS.split(text) if text else [] for text in texts]
+    distinct = set(chain.from_iterable(words))
+    for side in (a_side, b_side):
+        side.learn(distinct)
+    rows, encoded, left_out = [], [], []
+    for doc_id, its in zip(doc_ids.array, words):
+        ids = [list(map(side.__getitem__, its)) for side in (a_side, b_side)]
+        if its and None not in ids[0] and None not in ids[1]:
+            rows.append(doc_id)
+            encoded.append([b"".join(side) for side in ids])
+        else:
+            left_out.append(doc_id)
+    none = [[] for _ in left_out]
+    parts = [pd.DataFrame({"doc_id": left_out, "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups": "", "a": none, "b": none, "times": none})]
+    if rows:
+        parts.append(align_batch(*map(list, zip(*encoded)), a_side, b_side).assign(doc_id=rows))
+    return pd.concat([part for part in parts if len(part)] or parts)
+
+
 def align(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
     """Align the tokens of both sides in each document's ``text``, read after a space.
 
@@ -159,23 +189,12 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
         files = context.broadcast((tokenizer.read(), model.read()))
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a_side, b_side = _sides(*files.value)
+        sides = _sides(*files.value)
         for frame in frames:
-            rows, encoded, size = [], [], 0
-            for doc_id, text in zip(frame["doc_id"].array, frame["text"]):
-                words = BETWEEN_WORDS.split(text) if text else []
-                sides = [a_side[w] for w in words], [b_side[w] for w in words]
-                if not words or None in sides[0] or None in sides[1]:
-                    yield pd.DataFrame({"doc_id": [doc_id], "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups": "", "a": [[]], "b": [[]], "times": [[]]})
-                    continue
-                rows.append(doc_id)
-                encoded.append([b"".join(side) for side in sides])
-                size += len(text)
-                if size >= BATCH_BYTES:
-                    yield align_batch(*map(list, zip(*encoded)), a_side, b_side).assign(doc_id=rows)
-                    rows, encoded, size = [], [], 0
-            if rows:
-                yield align_batch(*map(list, zip(*encoded)), a_side, b_side).assign(doc_id=rows)
+            # Texts are dealt to batches by their running length.
+            batch = frame["text"].str.len().fillna(0).cumsum() // BATCH_BYTES
+            for _, some in frame.groupby(batch.to_numpy()):
+                yield align_texts(some["doc_id"], some["text"], *sides)
 
     columns = [column.split()[0] for column in ALIGNED.split(", ")]
     doc_id = docs.schema["doc_id"].dataType
