@@ -40,7 +40,7 @@ CHECKED = "name string, modified timestamp_ntz, reason string"
 def read_feed(
     spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The ledger feed as a stream of the Parquet files arriving in ``folder``.
+    """The ledger feed as a stream of the Parquet files arriving in ``folder``, or at what it matches as a pattern.
 
     ``file_glob`` restricts the files read (for a folder shared with other
     tables); ``files_per_batch`` caps how many new files one micro-batch takes.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 import shutil
 import tempfile
 from dataclasses import replace
@@ -141,3 +142,24 @@ def test_statements_follow_cancellations_of_a_whole_company(spark, odd, feed):
     assert lines.where(F.col("company") == company).count() == 0
     expected = statement(G.live_postings(gl.unionByName(cancelled)))
     assert diff([tuple(r) for r in lines.collect()], [tuple(r) for r in expected.collect()]) == ""
+
+
+@pytest.fixture(scope="module")
+def in_files(spark, small):
+    """The small tables, with the ledger as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="ledgerframe-files-")
+    for name in os.listdir(small):
+        if name != "gl_entry.parquet":
+            os.symlink(f"{small}/{name}", f"{folder}/{name}")
+    Tables.read(spark, small).gl_entry.repartition(3).write.parquet(f"{folder}/gl_entry.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("streamed, batch", [
+    ("ledger_stream_validate", "ledger_validate"),
+])
+def test_a_ledger_of_several_files_is_streamed_whole(spark, small, in_files, streamed, batch):
+    expected = getattr(jobs, batch)(spark, small)
+    found = getattr(jobs, streamed)(spark, in_files).select(expected.columns)
+    assert expected.count() > 0
+    assert diff([tuple(r) for r in found.collect()], [tuple(r) for r in expected.collect()]) == ""
