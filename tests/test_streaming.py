@@ -157,9 +157,10 @@ def in_files(spark, small):
 
 @pytest.mark.parametrize("streamed, batch", [
     ("ledger_stream_validate", "ledger_validate"),
+    ("balance_sheet_stream_refresh", "balance_sheet"),
 ])
 def test_a_ledger_of_several_files_is_streamed_whole(spark, small, in_files, streamed, batch):
-    expected = getattr(jobs, batch)(spark, small)
-    found = getattr(jobs, streamed)(spark, in_files).select(expected.columns)
+    found = getattr(jobs, streamed)(spark, in_files)
+    expected = getattr(jobs, batch)(spark, small).select(found.columns)
     assert expected.count() > 0
     assert diff([tuple(r) for r in found.collect()], [tuple(r) for r in expected.collect()]) == ""
