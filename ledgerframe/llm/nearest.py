@@ -3,7 +3,8 @@
 The tree is grown on a bounded sample and every vector goes to one of its
 leaves. A search visits the leaves in the order in which a priority queue of
 cluster distances brings them up. How many leaves it takes to reach the wanted
-recall is measured on the sample, and each leaf is compared as a block.
+recall is measured on the sample. Neighbouring leaves are compared together,
+with a bounded number of queries at a time.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ BRANCHES = 8
 LEAF_ROWS = 1_000
 RECALL = 0.97
 COMPARED_AT_ONCE = 1_000
+GROUP_BYTES = 8 << 20  # of the vectors, and of the queries, that one group compares
+SENT_AT_ONCE = 1_000
 TRIALS = 300
 ROUNDS = 10
 
@@ -98,6 +101,43 @@ def leaves_needed(tree: Cluster, points: np.ndarray, k: int, recall: float) -> i
     return int(np.quantile(places, recall, method="higher")) if places else 1
 
 
+def parts_of_leaves(rows: dict[int, int], most: int) -> dict[int, range]:
+    """Put neighbouring leaves together into parts of ``most`` rows; a larger leaf gets several parts of its own."""
+    parts, number, filled = {}, 0, 0
+    for leaf in sorted(rows):
+        if filled and filled + rows[leaf] > most:
+            number, filled = number + 1, 0
+        parts[leaf] = range(number, number + -(-rows[leaf] // most))
+        number, filled = parts[leaf].stop - 1, filled + rows[leaf]
+    return parts
+
+
+def best_of_leaves(
+    queries: np.ndarray, visited: np.ndarray, vectors: np.ndarray, leaf: np.ndarray, ids: np.ndarray, best: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``best`` vectors for each query in the leaves that it visits: places of query and vector, and the cosine.
+
+    ``vectors`` are sorted by ``leaf``. Ties go to the smaller of ``ids``.
+    """
+    asking, asked = np.repeat(np.arange(len(queries)), [len(v) for v in visited]), np.concatenate(visited)
+    enough, found = np.full(len(queries), -np.inf), []
+    for number in np.unique(leaf):
+        start, stop = np.searchsorted(leaf, [number, number + 1])
+        own = asking[asked == number]
+        score = queries[own] @ vectors[start:stop].T
+        # The first full leaf sets a bar that the vectors of later ones must reach.
+        new = np.isneginf(enough[own])
+        if stop - start >= best and new.any():
+            enough[own[new]] = np.partition(score[new], -best, axis=1)[:, -best]
+        query, vector = np.nonzero(score >= enough[own, None])
+        found.append((own[query], start + vector, score[query, vector]))
+    query, vector, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids[vector], -score, query))
+    query, vector, score = query[order], vector[order], score[order]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < best
+    return query[first], vector[first], score[first]
+
+
 def usable(vector: str) -> F.Column:
     """Vectors that have a direction: not null or zero, all parts finite."""
     parts = F.col(vector)
@@ -148,40 +188,52 @@ def nearest_of_length(rows: DataFrame, k: int, recall: float) -> DataFrame:
             yield frame.assign(leaf=leaf_of(index.value, unit(np.stack(frame["vector"]))) if len(frame) else 0)
 
     placed = stage(distinct.mapInPandas(place, "vector array<double>, ids array<long>, leaf long"))
-    held = {r.leaf: (r.n, -(-r.rows // (4 * LEAF_ROWS))) for r in placed.groupBy("leaf").agg(
-        F.sum(F.size("ids")).alias("n"), F.count(F.lit(1)).alias("rows")).collect()}
+    held = {r.leaf: (r.n, r.rows) for r in placed.groupBy("leaf").agg(F.sum(F.size("ids")).alias("n"), F.count(F.lit(1)).alias("rows")).collect()}
+    group_rows = max(1, GROUP_BYTES // sample[0].nbytes)
+    parts = parts_of_leaves({leaf: n for leaf, (_, n) in held.items()}, group_rows)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
         for frame in frames:
-            found = []
             for query, vector in zip(frame["query"], frame["vector"]):
-                seen = 0
+                seen, leaves = 0, {}
                 for place, leaf in enumerate(visit(index.value, unit(vector[None, :])[0])):
                     if place >= least and seen > k:
                         break
-                    n, parts = held.get(leaf, (0, 0))
-                    seen += n
-                    found += [(query, vector, leaf, part) for part in range(parts)]
-            yield pd.DataFrame(found, columns=["query", "vector", "leaf", "part"])
+                    if leaf in held:
+                        seen += held[leaf][0]
+                        for part in parts[leaf]:
+                            leaves.setdefault(part, []).append(leaf)
+                for part in leaves:
+                    found.append((query, vector, part, leaves[part]))
+                    if len(found) == SENT_AT_ONCE:
+                        yield pd.DataFrame(found, columns=["query", "vector", "part", "leaves"])
+                        found = []
+        yield pd.DataFrame(found, columns=["query", "vector", "part", "leaves"])
 
     def compare(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(there):
-            block, smallest_id = unit(np.stack(there["vector"])).T, there["ids"].str[0].to_numpy()
-        for start in range(0, len(asked) if len(there) else 0, COMPARED_AT_ONCE):
-            some = asked.iloc[start:start + COMPARED_AT_ONCE]
-            for query, score in zip(some["query"], unit(np.stack(some["vector"])) @ block):
-                enough = np.partition(score, -(k + 1))[-(k + 1)] if len(score) > k + 1 else -np.inf
-                near = np.flatnonzero(score >= enough)
-                near = near[np.lexsort((smallest_id[near], -score[near]))][:k + 1]
-                found += [(query, vec_id, score[i]) for i in near for vec_id in there["ids"].iloc[i]]
-        return pd.DataFrame(found, columns=["query", "vec_id", "score"])
-
-    asked = rows.filter("asks").groupBy("vector").agg(F.min("vec_id").alias("query"))
-    blocks = asked.mapInPandas(search, "query long, vector array<double>, leaf long, part int")
-    parts = spark.createDataFrame([(leaf, n) for leaf, (_, n) in held.items()], "leaf long, parts int")
-    split = placed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod(F.xxhash64("vector"), "parts").cast("int"))
-    scored = blocks.groupBy("leaf", "part").cogroup(split.select("leaf", "part", "vector", "ids").groupBy("leaf", "part")).applyInPandas(
+        found = [pd.DataFrame({"query": [], "vec_id": [], "score": []})]
+        if len(asked) and len(there):
+            there = there.sort_values("leaf")
+            block, ids, leaf = unit(np.stack(there["vector"])), there["ids"].to_numpy(), there["leaf"].to_numpy()
+            for start in range(0, len(asked), COMPARED_AT_ONCE):
+                some = asked.iloc[start:start + COMPARED_AT_ONCE]
+                query, vector, score = best_of_leaves(unit(np.stack(some["vector"])), some["leaves"].to_numpy(), block, leaf, there["ids"].str[0].to_numpy(), k + 1)
+                found.append(pd.DataFrame({"query": some["query"].to_numpy()[query], "vec_id": ids[vector], "score": score}).explode("vec_id"))
+        return pd.concat(found)
+
+    asked = stage(rows.filter("asks").groupBy("vector").agg(F.min("vec_id").alias("query")))
+    queries = asked.count()
+    crowds = -(-queries // group_rows)
+    blocks = (
+        asked.repartition(-(-queries // SENT_AT_ONCE), "query")
+        .mapInPandas(search, "query long, vector array<double>, part int, leaves array<long>")
+        .withColumn("crowd", F.pmod(F.xxhash64("query"), F.lit(crowds)).cast("int")))
+    places = spark.createDataFrame([(leaf, there.start, len(there)) for leaf, there in parts.items()], "leaf long, first int, parts int")
+    split = placed.join(F.broadcast(places), "leaf").select(
+        "leaf", "vector", "ids", (F.col("first") + F.pmod(F.xxhash64("vector"), "parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))).alias("crowd"))
+    scored = blocks.groupBy("part", "crowd").cogroup(split.groupBy("part", "crowd")).applyInPandas(
         compare, "query long, vec_id long, score double")
     order = [F.desc("score"), F.asc("vec_id")]
     best = scored.withColumn("_n", F.row_number().over(Window.partitionBy("query").orderBy(*order))).filter(F.col("_n") <= k + 1)

@@ -70,3 +70,15 @@ def test_a_full_leaf_is_searched_in_blocks_of_queries(spark, monkeypatch):
     assert len(found) == 900
     for query in vectors:
         assert [r.vec_id for r in sorted(found) if r.query_id == query] == [i for i, _ in exact(vectors, query, 3)]
+
+
+def test_groups_stay_small_however_many_leaves_a_query_visits(spark, monkeypatch):
+    for name, value in {"LEAF_ROWS": 20, "GROUP_BYTES": 50 * 8 * 8, "SENT_AT_ONCE": 9, "RECALL": 1.0}.items():
+        monkeypatch.setattr(module, name, value)
+    assert module.parts_of_leaves({0: 20, 1: 30, 2: 10, 3: 120, 4: 5}, 50) == {0: range(0, 1), 1: range(0, 1), 2: range(1, 2), 3: range(2, 5), 4: range(5, 6)}
+    chance = np.random.default_rng(8)
+    vectors = {i: chance.normal(size=8).astype("f4").astype(float) for i in range(400)}
+    found = nearest(spark.createDataFrame([(i, v.tolist(), "x") for i, v in vectors.items()], SCHEMA), F.col("vec_id") % 2 == 0, 3, 1.0).collect()
+    assert len(found) == 600
+    pairs = {(r.query_id, r.vec_id) for r in found}
+    assert sum((q, i) in pairs for q in range(0, 400, 2) for i, _ in exact(vectors, q, 3)) >= 590
