@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKETS = 64
+SLICE_ROWS = 250_000
 
 
 def with_bucket(rows: DataFrame) -> DataFrame:
@@ -55,6 +56,16 @@ def read_buckets(
     return read.select(*columns.fieldNames())
 
 
+def deal_by_bucket(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Deal rows to tasks by bucket, for a bucket of ``most_rows`` at most.
+
+    All rows with one ``name`` meet in one task. ``slice`` numbers the tasks that share a large bucket.
+    """
+    slices = 1 + most_rows // SLICE_ROWS
+    slice_of = F.pmod(F.hash("name"), F.lit(slices))
+    return rows.withColumn("slice", slice_of).repartition(BUCKETS * slices, "bucket", "slice")
+
+
 def write_generation(rows: DataFrame, path: str, generation: int) -> None:
-    """Write whole buckets; Spark splits large ones over several tasks and joins small ones."""
-    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/generation={generation}")
+    """Write whole buckets, whose rows are already together in few tasks."""
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/generation={generation}")

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from ledgerframe.functions.money import money_sum, sub
 from ledgerframe.operators.ledger import GL_COLUMNS, current_versions, live, with_reason
-from ledgerframe.sources.buckets import generations, read_buckets, with_bucket, write_generation
+from ledgerframe.sources.buckets import deal_by_bucket, generations, read_buckets, with_bucket, write_generation
 from ledgerframe.sources.export import STATEMENT_SCHEMA
 from ledgerframe.sources.schemas import GL_ENTRY, SUM_MONEY
 
@@ -72,9 +72,13 @@ def merge_batch(batch: DataFrame, state_path: str, epoch: int | None = None) ->
     elif done and done[-1] > epoch:
         raise ValueError(f"{state_path} holds newer merges than batch {epoch}: keep a table and its checkpoint together")
     arrived = with_bucket(batch.select(*GL_COLUMNS))
-    touched = [row["bucket"] for row in arrived.select("bucket").distinct().collect()]
+    sizes = {row["bucket"]: row["count"] for row in arrived.groupBy("bucket").count().collect()}
+    touched = list(sizes)
     stored = read_buckets(spark, state_path, GL_ENTRY, before=epoch, buckets=touched)
-    write_generation(current_versions(arrived.unionByName(stored)), state_path, epoch)
+    for row in stored.groupBy("bucket").count().collect():
+        sizes[row["bucket"]] += row["count"]
+    dealt = deal_by_bucket(arrived.unionByName(stored), max(sizes.values(), default=0))
+    write_generation(current_versions(dealt, "bucket", "slice").drop("slice"), state_path, epoch)
     return touched
 
 
@@ -117,7 +121,7 @@ def stream_balances(stream: DataFrame, state_path: str, balances_path: str, chec
         sums = _sums(live(changed), "bucket", "company", "account", postings=F.count(F.lit(1)))
         # A bucket without live postings still needs a row, to replace its earlier sums.
         empty = changed.select("bucket").distinct().withColumn("postings", F.lit(0).cast("long"))
-        write_generation(sums.unionByName(empty, allowMissingColumns=True), balances_path, epoch)
+        write_generation(sums.unionByName(empty, allowMissingColumns=True).hint("rebalance", "bucket"), balances_path, epoch)
 
     return run_batches(stream, handle, checkpoint)
 

@@ -16,6 +16,7 @@ from ledgerframe.operators import ledger as G
 from ledgerframe.operators import statement as S
 from ledgerframe.plans import jobs
 from ledgerframe.plans import statements as ST
+from ledgerframe.sources import buckets
 from ledgerframe.sources.tables import Tables
 from ledgerframe.streaming import ledger_stream as LS
 
@@ -102,6 +103,14 @@ def test_merges_add_to_the_table_in_any_order(spark, feed):
         assert _stored(spark, state) == expected
 
 
+def test_a_merge_shuffles_its_rows_once(spark, feed, monkeypatch):
+    _, gl = feed
+    monkeypatch.setattr(buckets, "SLICE_ROWS", 10)
+    merged = G.current_versions(buckets.deal_by_bucket(buckets.with_bucket(gl), 25), "bucket", "slice").select(*G.GL_COLUMNS)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert diff([tuple(r) for r in merged.collect()], [tuple(r) for r in G.ledger_upsert(gl).collect()]) == ""
+
+
 def test_a_table_with_another_history_is_refused(spark, feed):
     folder, _ = feed
     state = tempfile.mkdtemp(prefix="ledgerframe-merge-")
