@@ -32,8 +32,8 @@ def write_index(texts: DataFrame, path: str) -> None:
     """
     blocks = max(1, texts.count() // BLOCK_TEXTS)
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    # All of a block is in one task, so the words need no shuffle of their own.
-    worded = texts.withColumn("block", block).repartition("source", "block").select("source", "block", "id", _words("text").alias("_words"))
+    # All of a block is in one task, so the words need no shuffle of their own; more texts make more tasks, not larger ones.
+    worded = texts.withColumn("block", block).repartition(4 * blocks, "source", "block").select("source", "block", "id", _words("text").alias("_words"))
     lists = (
         worded.select("source", "block", "id", F.size("_words").alias("length"), F.explode("_words").alias("word"))
         .groupBy("source", "block", "word", "id", "length").agg(F.count(F.lit(1)).cast("int").alias("count"))
@@ -81,7 +81,9 @@ def search(spark: SparkSession, path: str, searches: DataFrame, best: int = 10)
     without = F.col("texts") - F.col("holding")
     words = asked.join(spark.read.parquet(f"{path}/words"), "word").join(spark.read.parquet(f"{path}/sources"), "source").select(
         "source", "word", "group", "searches", "mean_length", F.log(1 + (without + 0.5) / (F.col("holding") + 0.5)).alias("rarity"))
-    hits = spark.read.parquet(f"{path}/lists").join(words, ["source", "word"]).groupBy("source", "block", "group").applyInPandas(
+    lists = spark.read.parquet(f"{path}/lists").join(words, ["source", "word"])
+    blocks = spark.read.parquet(f"{path}/sources").agg(F.sum("texts")).first()[0] or 0
+    hits = lists.repartition(max(1, groups * blocks // BLOCK_TEXTS), "source", "block", "group").groupBy("source", "block", "group").applyInPandas(
         lambda rows: _best_of_block(rows, best), "number long, source string, id string, score double")
     order = Window.partitionBy("number", "source").orderBy(F.round("score", 9).desc(), "id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)

@@ -41,3 +41,9 @@ def test_search_equals_a_scan_of_all_texts(spark, tmp_path, monkeypatch):
     asked = spark.createDataFrame([(s,) for s in searches + [None, "the"]], "search string")
     found = [(r.search, r.source, r.rank, r.id, round(r.score, 9)) for r in text_search.search(spark, str(tmp_path), asked).collect()]
     assert sorted(found) == sorted(row for search in searches for row in _scan(texts, search))
+
+
+def test_more_texts_are_indexed_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_search, "BLOCK_TEXTS", 10)
+    text_search.write_index(spark.createDataFrame([("a", str(n), "cash advance") for n in range(400)], "source string, id string, text string"), str(tmp_path))
+    assert len(list(tmp_path.glob("lists/*.parquet"))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
