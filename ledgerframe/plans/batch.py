@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.errors import PySparkException
@@ -32,6 +33,7 @@ SHARED_OPTIONS = [
     "filter_based_on", "from_fiscal_year", "to_fiscal_year", "period_start_date", "period_end_date", "periodicity",
     "accumulated_values", "include_default_book_entries", "currency", "branch", "cost_center", "project",
 ]
+PLANS_AT_ONCE = 8
 RESULT = (
     "schedule string, company string, row_no int, row_kind string, account string, account_name string, indent int, "
     "is_group boolean, period_end date, amount decimal(38,9), growth double, request string"
@@ -123,12 +125,18 @@ def report_request_batch(spark: SparkSession, tables: Tables, out: str) -> DataF
     shared_tables, chart = replace(tables, gl_entry=live), ST.resolve_chart(tables)
     results, failed = f"{out}/results", {}
     spark.createDataFrame([], RESULT).write.mode("append").partitionBy("request").parquet(results)
-    for shared in valid.select("plan", *SHARED_OPTIONS).distinct().collect():
+
+    def run(shared) -> DataFrame | None:
         try:
-            lines = requested_lines(shared_tables, chart, valid.where(F.col("plan") == shared["plan"]), statement_options(shared))
-            lines.write.mode("append").partitionBy("request").parquet(results)
+            return stage(requested_lines(shared_tables, chart, valid.where(F.col("plan") == shared["plan"]), statement_options(shared)))
         except (ValueError, PySparkException) as error:
             failed[shared["plan"]] = str(error)
+
+    # One plan has too little work to keep a cluster busy.
+    with ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
+        for lines in pool.map(run, valid.select("plan", *SHARED_OPTIONS).distinct().collect()):
+            if lines is not None:
+                lines.write.mode("append").partitionBy("request").parquet(results)
     written = spark.read.schema(RESULT).parquet(results).groupBy(F.col("request").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
     failures = spark.createDataFrame(list(failed.items()), "plan string, failure string")
     done = F.col("valid") & F.col("failure").isNull()
