@@ -139,3 +139,8 @@ def test_a_paper_book_carries_balances_and_is_replaced_whole(spark, tmp_path):
 
     paper_book.write_book(paper_book.book_pages(_book(spark, {"Cash": 200})), path)
     assert paper_book.read_book(spark, path).count() == 5 and paper_book.read_book(spark, path).where("account != 'Cash'").count() == 0
+
+
+def test_the_entries_of_a_book_are_shuffled_once(spark):
+    plan = paper_book.book_pages(_book(spark, {"Cash": 81}))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
