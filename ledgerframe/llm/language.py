@@ -8,7 +8,7 @@ languages are smoothed towards those of its domain and these towards all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,17 @@ def triples(text: str | None) -> np.ndarray:
     return ((letters[:-2] * 961 + letters[1:-1]) * 961 + letters[2:]) * np.uint32(2654435761) >> np.uint32(16)
 
 
+def text_scores(texts: Iterable[str | None], table: np.ndarray) -> list[np.ndarray | None]:
+    """Each text's score in every language, from ``table`` with a row for each triple; None without letters.
+
+    Texts are taken one by one, so that only one text's triples are in memory.
+    """
+    def score(found: np.ndarray) -> np.ndarray | None:
+        return table[found].mean(axis=0) * min(len(found), EVIDENCE) if len(found) else None
+
+    return [score(triples(text)) for text in texts]
+
+
 def train(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and each triple's log-likelihood in them, from ``text`` and ``language``.
 
@@ -100,9 +111,7 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [triples(text) for text in frame["text"]]
-            means = [table.value[t].mean(axis=0) * min(len(t), EVIDENCE) if len(t) else None for t in found]
-            yield frame.drop(columns="text").assign(scores=means)
+            yield frame.drop(columns="text").assign(scores=text_scores(frame["text"], table.value))
 
     fields = [f for f in rows.schema if f.name != "text"]
     ordered = rows.select(*[f.name for f in fields], "text")

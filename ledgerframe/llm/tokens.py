@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 KNOWN_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 LETTERS = "".join(c for c in map(chr, range(ord("A"), 0x100)) if c.isalpha() and c not in "ªµº")
 PLAIN = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
@@ -86,7 +87,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words = _words(tokenizer.value)
-        for frame in frames:
+        # Few texts at once, so that the ids of a whole frame are never in memory together.
+        for frame in (whole[i:i + TEXTS_AT_ONCE] for whole in frames for i in range(0, len(whole), TEXTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(frame["doc_id"].array, frame["text"]):
                 ids = words.encode(text) + end

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import numpy as np
 
 from llm.rows import documents, no_documents
-from ledgerframe.llm.language import UNKNOWN, identify, keep_identified, page_evidence, train
+from ledgerframe.llm.language import TRIPLES, UNKNOWN, identify, keep_identified, page_evidence, text_scores, train
 
 WORDS = {
     "de": "der die und nicht ein schreiben über große Straße Buchung werden durch zwischen heute",
@@ -47,3 +50,14 @@ def test_only_documents_without_letters_or_of_one_repeated_letter_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or "") and set(r.text) != {"x"})
     assert kept.filter("lang is null").isEmpty()
     assert keep_identified(no_documents(spark)).count() == 0
+
+
+def test_memory_of_scoring_does_not_grow_with_the_number_of_texts():
+    table, peaks = np.ones((TRIPLES, 3)), []
+    for count in (1, 100):
+        tracemalloc.start()
+        scores = text_scores(["abc " * 5000] * count, table)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(scores) == count
+    assert peaks[1] < 1.5 * peaks[0]
