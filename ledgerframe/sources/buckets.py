@@ -24,7 +24,8 @@ def with_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("name"), F.lit(BUCKETS)).cast("int"))
 
 
-def _folders(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that ``pattern`` matches, if any."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in found or []]
@@ -36,7 +37,7 @@ def _number(path: str, key: str) -> int:
 
 def generations(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the generations that were written to their end, in order."""
-    return sorted(_number(p, "generation") for p in _folders(spark, f"{path}/generation=*/_SUCCESS"))
+    return sorted(_number(p, "generation") for p in matching(spark, f"{path}/generation=*/_SUCCESS"))
 
 
 def read_buckets(
@@ -45,7 +46,7 @@ def read_buckets(
     """The table's rows and their ``bucket``: all, or those of ``buckets``, as they were ``before`` a generation."""
     complete = {g for g in generations(spark, path) if before is None or g < before}
     newest: dict[int, tuple[int, str]] = {}
-    for folder in _folders(spark, f"{path}/generation=*/bucket=*"):
+    for folder in matching(spark, f"{path}/generation=*/bucket=*"):
         generation, bucket = _number(folder, "generation"), _number(folder, "bucket")
         if generation in complete and (buckets is None or bucket in buckets):
             newest[bucket] = max(newest.get(bucket, (generation, folder)), (generation, folder))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from ledgerframe.functions.money import money_sum, sub
 from ledgerframe.operators.ledger import GL_COLUMNS, current_versions, live, with_reason
-from ledgerframe.sources.buckets import deal_by_bucket, generations, read_buckets, with_bucket, write_generation
+from ledgerframe.sources.buckets import deal_by_bucket, generations, matching, read_buckets, with_bucket, write_generation
 from ledgerframe.sources.export import STATEMENT_SCHEMA
 from ledgerframe.sources.schemas import GL_ENTRY, SUM_MONEY
 
@@ -94,6 +94,11 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return query
 
 
+def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the batches of a stream wrote to ``path``; no rows before the first batch."""
+    return spark.read.schema(schema).parquet(path) if matching(spark, path) else spark.createDataFrame([], schema)
+
+
 def stream_upsert(stream: DataFrame, state_path: str, checkpoint: str) -> StreamingQuery:
     """Keep the current-state ledger at ``state_path`` up to date from the feed."""
 
@@ -150,7 +155,7 @@ def stream_validate(
 
 def read_validation(spark: SparkSession, accepted_path: str, quarantine_path: str) -> DataFrame:
     """One row per distinct raw row (name, modified) with its copies and reason."""
-    rows = spark.read.schema(CHECKED).parquet(accepted_path).unionByName(spark.read.schema(CHECKED).parquet(quarantine_path))
+    rows = _read_output(spark, accepted_path, CHECKED).unionByName(_read_output(spark, quarantine_path, CHECKED))
     return rows.groupBy("name", "modified").agg(F.count(F.lit(1)).alias("copies"), F.max("reason").alias("reason"))
 
 
@@ -192,4 +197,4 @@ def stream_statements(
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """The maintained statement lines."""
-    return spark.read.schema(STATEMENT_SCHEMA).parquet(path).where("row_no IS NOT NULL")
+    return _read_output(spark, path, STATEMENT_SCHEMA).where("row_no IS NOT NULL")

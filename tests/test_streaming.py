@@ -173,3 +173,12 @@ def test_a_ledger_of_several_files_is_streamed_whole(spark, small, in_files, str
     expected = getattr(jobs, batch)(spark, small).select(found.columns)
     assert expected.count() > 0
     assert diff([tuple(r) for r in found.collect()], [tuple(r) for r in expected.collect()]) == ""
+
+
+@pytest.mark.parametrize("streamed", ["ledger_stream_validate", "balance_sheet_stream_refresh"])
+def test_a_ledger_without_files_yet_gives_no_rows(spark, small, tmp_path, streamed):
+    for name in os.listdir(small):
+        if name != "gl_entry.parquet":
+            os.symlink(f"{small}/{name}", tmp_path / name)
+    (tmp_path / "gl_entry.parquet").mkdir()
+    assert getattr(jobs, streamed)(spark, str(tmp_path)).collect() == []
